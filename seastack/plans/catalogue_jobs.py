@@ -46,7 +46,9 @@ class Catalogue:
     """The catalogue pipeline over one folder: merged, available and ranked rows.
 
     The available rows carry the parsed documents, so every later step reads
-    them without parsing the JSON again.
+    them without parsing the JSON again. They are cached: the catalogue is
+    metadata (thousands of parts, not cells) and every ranking, resolution
+    and search step reads it several times.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False):
@@ -54,7 +56,7 @@ class Catalogue:
         self.products = _products(spark, data_dir)
         self.scanned = C.scan_items(self.items, strict, keep_documents=True)
         self.merged = K.merge(self.scanned)
-        self.available = K.available(self.merged)
+        self.available = K.available(self.merged).cache()
         self.part_ranks = K.rank_parts(self.available)
         self.version_ranks = K.rank_versions(self.part_ranks)
 
