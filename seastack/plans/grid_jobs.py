@@ -700,3 +700,331 @@ def polar_velocity_job(spark: SparkSession, data_dir: str, output_dir: str | Non
             "overwrite"
         ).partitionBy("step").parquet(output_dir)
     return out
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same questions asked in plain SQL over the tables registered as views;
+# tests compare each job with its statement. Nearest-value fallbacks order by
+# distance, then prefer the larger value.
+
+SCAN_GRID_SQL = """
+SELECT dataset_id, time, elevation, latitude, longitude,
+  CASE WHEN isnan(thetao) OR thetao = CAST(9.969209968386869e36 AS FLOAT) THEN NULL ELSE thetao END AS thetao,
+  CASE WHEN isnan(so) OR so = CAST(9.969209968386869e36 AS FLOAT) THEN NULL ELSE so END AS so,
+  CASE WHEN isnan(uo) OR uo = CAST(9.969209968386869e36 AS FLOAT) THEN NULL ELSE uo END AS uo,
+  CASE WHEN isnan(vo) OR vo = CAST(9.969209968386869e36 AS FLOAT) THEN NULL ELSE vo END AS vo
+FROM grid_cells
+"""
+
+SELECT_VARIABLES_SQL = """
+SELECT dataset_id, time, elevation, latitude, longitude, so, thetao FROM grid_cells
+"""
+
+SELECT_INSIDE_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, latitude AS v FROM grid_cells),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= -10.5 AND v <= 20.25) AS n_in,
+    arg_min(v, (abs(v + 10.5), -v)) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN g.latitude >= -10.5 AND g.latitude <= 20.25
+           ELSE g.latitude = p.nearest END
+"""
+
+SELECT_OUTSIDE_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, latitude AS v FROM grid_cells),
+b AS (
+  SELECT dataset_id,
+    coalesce(max(v) FILTER (WHERE v <= -10.3)::DOUBLE, -10.3::DOUBLE) AS lo,
+    coalesce(min(v) FILTER (WHERE v >= 20.1)::DOUBLE, 20.1::DOUBLE) AS hi,
+    arg_min(v, (abs(v + 10.3), -v)) AS nearest
+  FROM axis GROUP BY dataset_id),
+pick AS (
+  SELECT b.dataset_id, b.lo, b.hi, b.nearest,
+    count(*) FILTER (WHERE a.v >= b.lo AND a.v <= b.hi) AS n_in
+  FROM b JOIN axis a ON a.dataset_id = b.dataset_id
+  GROUP BY b.dataset_id, b.lo, b.hi, b.nearest)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN g.latitude >= p.lo AND g.latitude <= p.hi
+           ELSE g.latitude = p.nearest END
+"""
+
+SELECT_NEAREST_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, latitude AS v FROM grid_cells),
+b AS (
+  SELECT dataset_id,
+    arg_min(v, (abs(v + 10.3), -v)) AS lo,
+    arg_min(v, (abs(v - 20.1), -v)) AS hi
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN b ON g.dataset_id = b.dataset_id
+WHERE g.latitude >= b.lo AND g.latitude <= b.hi
+"""
+
+SELECT_LONGITUDE_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, longitude AS v FROM grid_cells),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= 10 AND v <= 35) AS n_in,
+    arg_min(v, (abs(v - 10), -v)) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN g.longitude >= 10 AND g.longitude <= 35
+           ELSE g.longitude = p.nearest END
+"""
+
+SELECT_ANTIMERIDIAN_SQL = """
+WITH r AS (
+  SELECT *, CAST(CASE WHEN longitude < 170 THEN longitude::DOUBLE + 360 ELSE longitude END AS FLOAT) AS rl
+  FROM grid_cells),
+axis AS (SELECT DISTINCT dataset_id, rl AS v FROM r),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= 170 AND v <= 190) AS n_in,
+    arg_min(v, (abs(v - 170), -v)) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT r.dataset_id, r.time, r.elevation, r.latitude, r.rl AS longitude, r.thetao, r.so, r.uo, r.vo
+FROM r JOIN pick p ON r.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN r.rl >= 170 AND r.rl <= 190 ELSE r.rl = p.nearest END
+"""
+
+SELECT_TIME_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, time AS v FROM grid_cells),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                       AND v <= TIMESTAMPTZ '2024-06-30 23:59:59+00') AS n_in,
+    arg_min(v, (abs(epoch(v) - epoch(TIMESTAMPTZ '2024-03-01 00:00:00+00')), -epoch(v))) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN g.time >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                              AND g.time <= TIMESTAMPTZ '2024-06-30 23:59:59+00'
+           ELSE g.time = p.nearest END
+"""
+
+SELECT_DEPTH_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, -elevation AS v FROM grid_cells),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= 5 AND v <= 100) AS n_in,
+    arg_min(v, (abs(v - 5), -v)) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, CAST(-g.elevation AS FLOAT) AS depth, g.latitude, g.longitude,
+  g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN -g.elevation >= 5 AND -g.elevation <= 100
+           ELSE -g.elevation = p.nearest END
+"""
+
+SELECT_POINT_SQL = """
+WITH p AS (
+  SELECT dataset_id,
+    arg_min(time, (abs(epoch(time) - epoch(TIMESTAMPTZ '2023-04-26 17:05:02+00')), -epoch(time))) AS t,
+    arg_min(elevation, (abs(-elevation - 11.7), elevation)) AS e,
+    arg_min(latitude, (abs(latitude - 33.37), -latitude)) AS y,
+    arg_min(longitude, (abs(longitude + 9.12), -longitude)) AS x
+  FROM grid_cells GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, CAST(-g.elevation AS FLOAT) AS depth, g.latitude, g.longitude,
+  g.thetao, g.so, g.uo, g.vo
+FROM grid_cells g JOIN p ON g.dataset_id = p.dataset_id AND g.time = p.t
+  AND g.elevation = p.e AND g.latitude = p.y AND g.longitude = p.x
+"""
+
+RETENTION_CLAMP_SQL = """
+WITH g AS (SELECT * FROM grid_cells WHERE starts_with(dataset_id, 'glo_phy_')),
+axis AS (SELECT DISTINCT dataset_id, time AS v FROM g),
+pick AS (
+  SELECT dataset_id,
+    count(*) FILTER (WHERE v >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                       AND v <= TIMESTAMPTZ '2024-03-01 00:00:00+00') AS n_in,
+    arg_min(v, (abs(epoch(v) - epoch(TIMESTAMPTZ '2024-01-01 00:00:00+00')), -epoch(v))) AS nearest
+  FROM axis GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude, g.thetao, g.so, g.uo, g.vo
+FROM g JOIN pick p ON g.dataset_id = p.dataset_id
+WHERE CASE WHEN p.n_in > 0 THEN g.time >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+                              AND g.time <= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+           ELSE g.time = p.nearest END
+"""
+
+SELECT_PROJECTED_SQL = """
+WITH ax AS (SELECT DISTINCT dataset_id, x AS v FROM polar_cells),
+ay AS (SELECT DISTINCT dataset_id, y AS v FROM polar_cells),
+px AS (
+  SELECT dataset_id, count(*) FILTER (WHERE v >= -1000000 AND v <= 1000000) AS n_in,
+    arg_min(v, (abs(v + 1000000), -v)) AS nearest
+  FROM ax GROUP BY dataset_id),
+py AS (
+  SELECT dataset_id, count(*) FILTER (WHERE v >= -500000 AND v <= 1500000) AS n_in,
+    arg_min(v, (abs(v - 1500000), -v)) AS nearest
+  FROM ay GROUP BY dataset_id)
+SELECT c.dataset_id, c.time, c.y, c.x, c.siconc, c.vxsi, c.vysi
+FROM polar_cells c
+JOIN px ON c.dataset_id = px.dataset_id
+JOIN py ON c.dataset_id = py.dataset_id
+WHERE (CASE WHEN px.n_in > 0 THEN c.x >= -1000000 AND c.x <= 1000000 ELSE c.x = px.nearest END)
+  AND (CASE WHEN py.n_in > 0 THEN c.y >= -500000 AND c.y <= 1500000 ELSE c.y = py.nearest END)
+"""
+
+# Outside method on every axis; when lower <= upper the widened interval
+# always holds a value, so no nearest-value fallback is needed here.
+SUBSET_GRID_SQL = """
+WITH g AS (
+  SELECT *, CAST(CASE WHEN longitude < 150 THEN longitude::DOUBLE + 360 ELSE longitude END AS FLOAT) AS rl,
+    -elevation AS dep
+  FROM grid_cells WHERE starts_with(dataset_id, 'pac_phy_')),
+b AS (
+  SELECT dataset_id,
+    coalesce(max(rl) FILTER (WHERE rl <= 150)::DOUBLE, 150) AS x_lo,
+    coalesce(min(rl) FILTER (WHERE rl >= 210)::DOUBLE, 210) AS x_hi,
+    coalesce(max(latitude) FILTER (WHERE latitude <= -10)::DOUBLE, -10) AS y_lo,
+    coalesce(min(latitude) FILTER (WHERE latitude >= 10)::DOUBLE, 10) AS y_hi,
+    coalesce(max(dep) FILTER (WHERE dep <= 1)::DOUBLE, 1) AS z_lo,
+    coalesce(min(dep) FILTER (WHERE dep >= 200)::DOUBLE, 200) AS z_hi,
+    coalesce(max(time) FILTER (WHERE time <= TIMESTAMPTZ '2023-03-01 00:00:00+00'),
+             TIMESTAMPTZ '2023-03-01 00:00:00+00') AS t_lo,
+    coalesce(min(time) FILTER (WHERE time >= TIMESTAMPTZ '2024-06-01 00:00:00+00'),
+             TIMESTAMPTZ '2024-06-01 00:00:00+00') AS t_hi
+  FROM g GROUP BY dataset_id)
+SELECT g.dataset_id, g.time, CAST(g.dep AS FLOAT) AS depth, g.latitude, g.rl AS longitude, g.thetao
+FROM g JOIN b ON g.dataset_id = b.dataset_id
+WHERE g.rl >= b.x_lo AND g.rl <= b.x_hi
+  AND g.latitude >= b.y_lo AND g.latitude <= b.y_hi
+  AND g.dep >= b.z_lo AND g.dep <= b.z_hi
+  AND g.time >= b.t_lo AND g.time <= b.t_hi
+"""
+
+COORDINATE_EXTENTS_SQL = f"""
+WITH r AS ({SUBSET_GRID_SQL})
+SELECT dataset_id, 'longitude' AS coordinate_id, 1 AS position, min(longitude)::DOUBLE AS minimum,
+  max(longitude)::DOUBLE AS maximum, 'degrees_east' AS unit FROM r GROUP BY dataset_id
+UNION ALL
+SELECT dataset_id, 'latitude', 2, min(latitude)::DOUBLE, max(latitude)::DOUBLE, 'degrees_north'
+FROM r GROUP BY dataset_id
+UNION ALL
+SELECT dataset_id, 'time', 3, epoch(min(time))::DOUBLE, epoch(max(time))::DOUBLE, 'seconds since 1970-01-01'
+FROM r GROUP BY dataset_id
+UNION ALL
+SELECT dataset_id, 'depth', 4, min(depth)::DOUBLE, max(depth)::DOUBLE, 'm' FROM r GROUP BY dataset_id
+"""
+
+ESTIMATE_OUTPUT_SIZE_SQL = f"""
+WITH r AS ({SUBSET_GRID_SQL}),
+c AS (
+  SELECT dataset_id,
+    (count(DISTINCT time) * count(DISTINCT depth) * count(DISTINCT latitude)
+       * count(DISTINCT longitude))::BIGINT AS cells
+  FROM r GROUP BY dataset_id)
+SELECT dataset_id, cells, 0.013 + cells * 4 / 1048000.0 AS binary_mb,
+  cells * 5 * 10 / 1048576.0 AS csv_mb
+FROM c
+"""
+
+ASSIGN_TILES_SQL = """
+WITH tv AS (SELECT DISTINCT dataset_id, epoch(time)::DOUBLE AS v FROM grid_cells),
+yv AS (SELECT DISTINCT dataset_id, latitude::DOUBLE AS v FROM grid_cells),
+xv AS (SELECT DISTINCT dataset_id, longitude::DOUBLE AS v FROM grid_cells),
+tg AS (SELECT dataset_id, v - lag(v) OVER (PARTITION BY dataset_id ORDER BY v) AS d FROM tv),
+yg AS (SELECT dataset_id, v - lag(v) OVER (PARTITION BY dataset_id ORDER BY v) AS d FROM yv),
+xg AS (SELECT dataset_id, v - lag(v) OVER (PARTITION BY dataset_id ORDER BY v) AS d FROM xv),
+ref AS (
+  SELECT t.dataset_id, t.t0, ts.ts, y.y0, ys.ys, x.x0, xs.xs
+  FROM (SELECT dataset_id, min(v) AS t0 FROM tv GROUP BY 1) t
+  JOIN (SELECT dataset_id, min(d) AS ts FROM tg GROUP BY 1) ts USING (dataset_id)
+  JOIN (SELECT dataset_id, min(v) AS y0 FROM yv GROUP BY 1) y USING (dataset_id)
+  JOIN (SELECT dataset_id, min(d) AS ys FROM yg GROUP BY 1) ys USING (dataset_id)
+  JOIN (SELECT dataset_id, min(v) AS x0 FROM xv GROUP BY 1) x USING (dataset_id)
+  JOIN (SELECT dataset_id, min(d) AS xs FROM xg GROUP BY 1) xs USING (dataset_id))
+SELECT g.dataset_id, g.time, g.elevation, g.latitude, g.longitude,
+  CAST(floor((epoch(g.time) - r.t0) / (4 * r.ts)) AS BIGINT) AS tile_t,
+  CAST(CASE WHEN abs(g.elevation::DOUBLE + 0.494) < 2 THEN 0
+            ELSE ceil(ln(abs(g.elevation::DOUBLE + 0.494) / 2) / ln(1.6))
+                 * (CASE WHEN g.elevation::DOUBLE < -0.494 THEN -1 ELSE 1 END) END AS BIGINT) AS tile_z,
+  CAST(floor((g.latitude::DOUBLE - r.y0) / (32 * r.ys)) AS BIGINT) AS tile_y,
+  CAST(floor((g.longitude::DOUBLE - r.x0) / (64 * r.xs)) AS BIGINT) AS tile_x
+FROM grid_cells g JOIN ref r ON g.dataset_id = r.dataset_id
+"""
+
+SPLIT_TIME_KEYS_SQL = """
+WITH axis AS (SELECT DISTINCT dataset_id, time AS v FROM grid_cells WHERE starts_with(dataset_id, 'nws_bgc_')),
+b AS (
+  SELECT dataset_id,
+    coalesce(max(v) FILTER (WHERE v <= TIMESTAMPTZ '2024-02-25 05:00:00+00'),
+             TIMESTAMPTZ '2024-02-25 05:00:00+00') AS out_lo,
+    coalesce(min(v) FILTER (WHERE v >= TIMESTAMPTZ '2024-02-26 13:00:00+00'),
+             TIMESTAMPTZ '2024-02-26 13:00:00+00') AS out_hi,
+    arg_min(v, (abs(epoch(v) - epoch(TIMESTAMPTZ '2024-02-25 05:00:00+00')), -epoch(v))) AS near_lo,
+    arg_min(v, (abs(epoch(v) - epoch(TIMESTAMPTZ '2024-02-26 13:00:00+00')), epoch(v))) AS near_hi
+  FROM axis GROUP BY dataset_id),
+picked AS (
+  SELECT a.dataset_id, 'inside' AS method, a.v FROM axis a
+  WHERE a.v >= TIMESTAMPTZ '2024-02-25 05:00:00+00' AND a.v <= TIMESTAMPTZ '2024-02-26 13:00:00+00'
+  UNION ALL
+  SELECT a.dataset_id, 'outside', a.v FROM axis a JOIN b ON a.dataset_id = b.dataset_id
+  WHERE a.v >= b.out_lo AND a.v <= b.out_hi
+  UNION ALL
+  SELECT a.dataset_id, 'nearest', a.v FROM axis a JOIN b ON a.dataset_id = b.dataset_id
+  WHERE a.v >= b.near_lo AND a.v <= b.near_hi)
+SELECT dataset_id, method, min(v) AS first_time, max(v) AS last_time
+FROM picked GROUP BY dataset_id, method, date_trunc('day', v)
+"""
+
+SUBSET_SPLIT_SQL = """
+WITH g AS (
+  SELECT * FROM grid_cells
+  WHERE starts_with(dataset_id, 'glo_phy_')
+    AND time >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND time <= TIMESTAMPTZ '2024-12-31 23:59:59+00')
+SELECT g.dataset_id, v.variable, min(g.time) AS first_time, max(g.time) AS last_time, count(*) AS cells
+FROM g CROSS JOIN (VALUES ('thetao'), ('so')) v(variable)
+GROUP BY g.dataset_id, v.variable, date_trunc('month', g.time)
+"""
+
+SAMPLE_POINTS_SQL = """
+WITH p AS (
+  SELECT point_id, dataset_id, time, latitude, depth,
+    ((longitude + 180) % 360 + 360) % 360 - 180 AS lon
+  FROM sample_points WHERE dataset_id IN (SELECT dataset_id FROM grid_cells)),
+axis_t AS (SELECT DISTINCT dataset_id, time AS v FROM grid_cells),
+axis_d AS (SELECT DISTINCT dataset_id, -elevation AS v FROM grid_cells),
+axis_y AS (SELECT DISTINCT dataset_id, latitude AS v FROM grid_cells),
+axis_x AS (SELECT DISTINCT dataset_id, longitude AS v FROM grid_cells),
+s AS (
+  SELECT p.point_id, p.dataset_id,
+    (SELECT arg_min(v, (abs(epoch(v) - epoch(p.time)), -epoch(v))) FROM axis_t WHERE axis_t.dataset_id = p.dataset_id) AS t,
+    (SELECT CASE WHEN p.depth IS NULL THEN min(v) ELSE arg_min(v, (abs(v - p.depth), -v)) END
+       FROM axis_d WHERE axis_d.dataset_id = p.dataset_id) AS d,
+    (SELECT arg_min(v, (abs(v - p.latitude), -v)) FROM axis_y WHERE axis_y.dataset_id = p.dataset_id) AS y,
+    (SELECT arg_min(v, (abs(v - p.lon), -v)) FROM axis_x WHERE axis_x.dataset_id = p.dataset_id) AS x
+  FROM p)
+SELECT s.point_id, s.dataset_id, g.time, CAST(-g.elevation AS FLOAT) AS depth, g.latitude, g.longitude,
+  g.thetao, g.so, g.uo, g.vo
+FROM s JOIN grid_cells g ON g.dataset_id = s.dataset_id AND g.time = s.t AND -g.elevation = s.d
+  AND g.latitude = s.y AND g.longitude = s.x
+"""
+
+ROTATE_VECTORS_SQL = """
+SELECT dataset_id, time, y, x,
+  vxsi * cos(atan2(x, -y)) + vysi * sin(atan2(x, -y)) AS east,
+  -vxsi * sin(atan2(x, -y)) + vysi * cos(atan2(x, -y)) AS north
+FROM polar_cells
+"""
+
+POLAR_VELOCITY_SQL = f"""
+WITH c AS ({SELECT_PROJECTED_SQL})
+SELECT dataset_id, time, y, x,
+  90 - 2 * degrees(atan(sqrt(x * x + y * y) / (2 * 6378273.0))) AS latitude,
+  ((-45 + degrees(atan2(x, -y)) + 180) % 360 + 360) % 360 - 180 AS longitude,
+  siconc,
+  vxsi * cos(atan2(x, -y)) + vysi * sin(atan2(x, -y)) AS east,
+  -vxsi * sin(atan2(x, -y)) + vysi * cos(atan2(x, -y)) AS north,
+  sqrt(vxsi::DOUBLE * vxsi + vysi::DOUBLE * vysi) AS speed
+FROM c
+"""
+
+SINK_GRID_CSV_SQL = f"""
+SELECT * FROM ({SCAN_GRID_SQL}) WHERE starts_with(dataset_id, 'glo_phy_')
+"""
