@@ -289,3 +289,108 @@ def incremental_file_ingest(
         listing_files="object_listing*.parquet",
     )
     return handled_files(spark, f"{work}/files")
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same questions asked in plain SQL over the tables registered as views;
+# tests compare each job with its statement.
+
+SCAN_FILE_LISTING_SQL = """
+SELECT * FROM object_listing
+WHERE starts_with(filename, 's3://mdl-native-00/native/OCN_GLO_000_000/ocn_glo_00000_phy_1_202211/')
+"""
+
+# The glob '*/2024/0?/*.nc', anchored at the end only, written as a regex.
+FILTER_FILES_SQL = r"""
+SELECT * FROM object_listing
+WHERE regexp_matches(filename, '^.*/2024/0./.*\.nc$') OR regexp_matches(filename, 'mean_20(23|24)')
+"""
+
+FILTER_INDEX_FILES_SQL = """
+SELECT * FROM object_listing
+WHERE regexp_matches(filename, '^s3://[^/]+/native/[^/]+/[^/]+_[^/]+/[^/]*index_[^/]*$')
+"""
+
+MAP_FILE_PATHS_SQL = r"""
+WITH f AS (
+  SELECT filename,
+    regexp_extract(filename, '^s3://([^/]+)/(.*)$', 1) AS bucket,
+    regexp_extract(filename, '^s3://([^/]+)/(.*)$', 2) AS key,
+    regexp_extract(filename, '([^/]*)$', 1) AS name
+  FROM object_listing)
+SELECT filename, bucket, key,
+  regexp_extract(key, '^native/([^/]+)/([^/]+)/(.*)$', 1) AS product,
+  regexp_extract(key, '^native/([^/]+)/([^/]+)/(.*)$', 2) AS dataset_root,
+  regexp_extract(key, '^native/([^/]+)/([^/]+)/(.*)$', 3) AS relative_path,
+  CASE WHEN contains(name, '.') THEN regexp_extract(name, '(\.[^.]*)$', 1) END AS suffix,
+  regexp_extract(key, '^native/(.*)$', 1) AS destination,
+  name AS flat_destination
+FROM f
+"""
+
+LABEL_SIZES_SQL = """
+SELECT filename, size / 1048576.0 AS size_mb,
+  CASE
+    WHEN size >= 1125899906842624 THEN printf('%.2f PB', size / 1125899906842624.0)
+    WHEN size >= 1099511627776 THEN printf('%.2f TB', size / 1099511627776.0)
+    WHEN size >= 1073741824 THEN printf('%.2f GB', size / 1073741824.0)
+    WHEN size >= 1048576 THEN printf('%.2f MB', size / 1048576.0)
+    WHEN size >= 1024 THEN printf('%.2f KB', size / 1024.0)
+    ELSE printf('%.2f B', size::DOUBLE)
+  END AS label
+FROM object_listing
+"""
+
+SYNC_FILES_SQL = """
+WITH src AS (
+  SELECT *, regexp_extract(filename, '^s3://[^/]+/native/(.*)$', 1) AS dest FROM object_listing),
+roots AS (SELECT DISTINCT split_part(dest, '/', 1) || '/' || split_part(dest, '/', 2) AS root FROM src)
+SELECT s.dest AS path, s.filename AS source, s.size,
+  CASE WHEN l.path IS NULL OR l.size <> s.size
+         OR date_trunc('second', s.last_modified_datetime) > l.modified
+       THEN 'OVERWRITTEN' ELSE 'IGNORED' END AS status
+FROM src s LEFT JOIN local_listing l ON l.path = s.dest
+UNION ALL
+SELECT l.path, NULL, l.size, 'DELETED'
+FROM local_listing l
+WHERE split_part(l.path, '/', 1) || '/' || split_part(l.path, '/', 2) IN (SELECT root FROM roots)
+  AND l.path NOT IN (SELECT dest FROM src)
+"""
+
+SINK_FILE_LIST_SQL = f"""
+SELECT o.filename, o.size, o.last_modified_datetime, o.etag
+FROM object_listing o
+WHERE o.filename IN (SELECT source FROM ({SYNC_FILES_SQL}) WHERE status <> 'IGNORED')
+"""
+
+# Root files of a request: '<dataset_id>_<version>/' under any product, any
+# version when none is named. Entries are trimmed, de-duplicated and reduced
+# to what follows the last root folder named in them.
+MATCH_FILE_LIST_SQL = """
+WITH req AS (
+  SELECT request_id, dataset_id,
+    '^.*' || dataset_id || '_' || coalesce(dataset_version, '[^/_]+') || '/(.*)$' AS entry_re,
+    '^s3://[^/]+/native/[^/]+/' || dataset_id || '_' || coalesce(dataset_version, '[^/_]+') || '/(.*)$' AS root_re,
+    file_list
+  FROM file_requests WHERE file_list IS NOT NULL),
+entries AS (
+  SELECT DISTINCT request_id, entry_re, root_re, trim(e) AS entry
+  FROM (SELECT request_id, entry_re, root_re, unnest(file_list) AS e FROM req)
+  WHERE e IS NOT NULL AND trim(e) <> ''),
+reduced AS (
+  SELECT *, CASE WHEN regexp_matches(entry, entry_re) THEN regexp_extract(entry, entry_re, 1) ELSE entry END AS r
+  FROM entries),
+files AS (
+  SELECT q.request_id, o.filename, regexp_extract(o.filename, q.root_re, 1) AS rel
+  FROM req q JOIN object_listing o ON regexp_matches(o.filename, q.root_re)),
+exact AS (
+  SELECT e.request_id, e.entry, f.filename
+  FROM reduced e JOIN files f ON f.request_id = e.request_id AND f.rel = e.r),
+missed AS (
+  SELECT * FROM reduced e
+  WHERE NOT EXISTS (SELECT 1 FROM exact x WHERE x.request_id = e.request_id AND x.entry = e.entry))
+SELECT request_id, entry, filename, 'exact' AS matched_by, false AS not_found FROM exact
+UNION ALL
+SELECT m.request_id, m.entry, f.filename, CASE WHEN f.filename IS NOT NULL THEN 'substring' END, true
+FROM missed m LEFT JOIN files f ON f.request_id = m.request_id AND contains(f.filename, m.r)
+"""
