@@ -261,3 +261,309 @@ def project_fields(
 ) -> DataFrame:
     """The described catalogue keeping only some fields at any depth."""
     return project_documents(describe_catalogue_job(spark, data_dir), include, exclude)
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same questions asked in plain SQL over the tables registered as views;
+# tests compare each job with its statement. The statements share common
+# table expressions: checked documents, the scanned service rows, the merged
+# and available catalogue, and the part and version ranks (as of 2025-01-01).
+
+_CHECKED_SQL = """
+product_docs AS (
+  SELECT catalogue_rank, product_id, body, CASE WHEN json_valid(body) THEN body END AS b
+  FROM catalogue_products),
+product_check AS (
+  SELECT catalogue_rank, product_id, b,
+    CASE
+      WHEN b IS NULL OR json_type(b) <> 'OBJECT' THEN 'unparseable'
+      WHEN coalesce(json_type(b, '$.id'), 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR coalesce(json_type(b, '$.title'), 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR coalesce(json_type(b, '$.keywords'), 'NULL') NOT IN ('NULL', 'ARRAY')
+        OR (json_type(b, '$.keywords') = 'ARRAY' AND NOT coalesce(list_bool_and(
+              list_transform(json_extract(b, '$.keywords[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true))
+        OR coalesce(json_type(b, '$.providers'), 'NULL') NOT IN ('NULL', 'ARRAY')
+        OR (json_type(b, '$.providers') = 'ARRAY' AND NOT coalesce(list_bool_and(
+              list_transform(json_extract(b, '$.providers[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true))
+      THEN 'wrong_type'
+    END AS reason
+  FROM product_docs),
+item_docs AS (
+  SELECT catalogue_rank, product_id, item_id, CASE WHEN json_valid(body) THEN body END AS b
+  FROM catalogue_items),
+item_check AS (
+  SELECT catalogue_rank, product_id, item_id, b,
+    CASE
+      WHEN b IS NULL OR json_type(b) <> 'OBJECT' THEN 'unparseable'
+      WHEN coalesce(json_type(b, '$.id'), 'NULL') NOT IN ('NULL', 'VARCHAR')
+        OR coalesce(json_type(b, '$.bbox'), 'NULL') NOT IN ('NULL', 'ARRAY')
+        OR (json_type(b, '$.bbox') = 'ARRAY' AND NOT coalesce(list_bool_and(
+              list_transform(json_extract(b, '$.bbox[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))), true))
+        OR coalesce(json_type(b, '$.properties'), 'NULL') NOT IN ('NULL', 'OBJECT')
+        OR coalesce(json_type(b, '$.assets'), 'NULL') NOT IN ('NULL', 'OBJECT')
+        OR coalesce(json_type(b, '$.properties.admp_in_preparation'), 'NULL') NOT IN ('NULL', 'BOOLEAN')
+      THEN 'wrong_type'
+    END AS reason
+  FROM item_docs)
+"""
+
+CATALOGUE_REJECTS_SQL = f"""
+WITH {_CHECKED_SQL}
+SELECT 'catalogue_products' AS source_table, catalogue_rank, product_id, NULL::VARCHAR AS item_id, reason
+FROM product_check WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'catalogue_items', catalogue_rank, product_id, item_id, reason
+FROM item_check WHERE reason IS NOT NULL
+"""
+
+SCAN_PRODUCTS_SQL = f"""
+WITH {_CHECKED_SQL}
+SELECT catalogue_rank, product_id,
+  coalesce(json_extract_string(b, '$.title'), json_extract_string(b, '$.id')) AS title,
+  json_extract_string(b, '$."sci:doi"') AS doi,
+  json_extract_string(list_filter(json_extract(b, '$.providers[*]'),
+    lambda p: list_contains(json_extract_string(p, '$.roles[*]'), 'producer'))[1], '$.name') AS producer,
+  json_extract_string(b, '$.assets.thumbnail.href') AS thumbnail_url,
+  CASE WHEN json_type(b, '$.properties.sources') = 'ARRAY'
+       THEN json_extract_string(b, '$.properties.sources[*]') END AS sources,
+  json_extract_string(b, '$.properties.processingLevel') AS processing_level,
+  CASE WHEN json_type(b, '$.keywords') = 'ARRAY' THEN json_extract_string(b, '$.keywords[*]') END AS keywords
+FROM product_check WHERE reason IS NULL
+"""
+
+# Item ids read '<name>[_<YYYYMM>][--ext--<part>]'.
+SPLIT_DATASET_IDS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT item_id,
+    CASE WHEN contains(item_id, '--ext--') THEN substr(item_id, 1, strpos(item_id, '--ext--') - 1)
+         ELSE item_id END AS rest,
+    CASE WHEN contains(item_id, '--ext--') THEN substr(item_id, strpos(item_id, '--ext--') + 7)
+         ELSE 'default' END AS part
+  FROM catalogue_items)
+SELECT item_id,
+  CASE WHEN regexp_matches(rest, '_[0-9]{6}$') THEN left(rest, length(rest) - 7) ELSE rest END AS dataset_id,
+  CASE WHEN regexp_matches(rest, '_[0-9]{6}$') THEN right(rest, 6) ELSE 'default' END AS version,
+  part
+FROM ids
+"""
+
+_SCANNED_SQL = f"""
+{_CHECKED_SQL},
+ids AS ({SPLIT_DATASET_IDS_SQL}),
+assets AS (
+  SELECT c.catalogue_rank, c.product_id, c.item_id, c.b, unnest(json_keys(c.b, '$.assets')) AS k
+  FROM item_check c WHERE c.reason IS NULL),
+scanned AS (
+  SELECT a.catalogue_rank, a.product_id, a.item_id, i.dataset_id, i.version, i.part,
+    CASE a.k WHEN 'timeChunked' THEN 'arco-geo-series' WHEN 'geoChunked' THEN 'arco-time-series'
+      WHEN 'platformChunked' THEN 'arco-platform-series' WHEN 'native' THEN 'original-files'
+      WHEN 'omi' THEN 'omi-arco' WHEN 'static' THEN 'static-arco' WHEN 'wmts' THEN 'wmts' END AS service,
+    CASE WHEN contains(json_extract_string(json_extract(a.b, '$.assets'), '$."' || a.k || '".type'), 'zarr') THEN 'zarr'
+         WHEN contains(json_extract_string(json_extract(a.b, '$.assets'), '$."' || a.k || '".type'), 'sqlite') THEN 'sqlite'
+    END AS service_format,
+    json_extract_string(json_extract(a.b, '$.assets'), '$."' || a.k || '".href') AS uri,
+    coalesce(json_extract_string(a.b, '$.properties.admp_in_preparation') = 'true', false) AS in_preparation,
+    TRY_CAST(json_extract_string(a.b, '$.properties.admp_released_date') AS TIMESTAMPTZ) AS released_date,
+    TRY_CAST(json_extract_string(a.b, '$.properties.admp_retired_date') AS TIMESTAMPTZ) AS retired_date,
+    TRY_CAST(json_extract_string(a.b, '$.properties.admp_updating_start_date') AS TIMESTAMPTZ) AS updating_start_date
+  FROM assets a JOIN ids i ON i.item_id = a.item_id),
+served AS (SELECT * FROM scanned WHERE service IS NOT NULL)
+"""
+
+SCAN_CATALOGUE_ITEMS_SQL = f"""
+WITH {_SCANNED_SQL}
+SELECT * FROM served
+"""
+
+_MERGED_SQL = f"""
+{_SCANNED_SQL},
+first_rank AS (
+  SELECT product_id, dataset_id, version, part, min(catalogue_rank) AS catalogue_rank
+  FROM served GROUP BY product_id, dataset_id, version, part),
+merged AS (
+  SELECT s.* FROM served s
+  JOIN first_rank f ON s.product_id = f.product_id AND s.dataset_id = f.dataset_id
+    AND s.version = f.version AND s.part = f.part AND s.catalogue_rank = f.catalogue_rank)
+"""
+
+MERGE_CATALOGUES_SQL = f"""
+WITH {_MERGED_SQL}
+SELECT * FROM merged
+"""
+
+_RANKED_SQL = f"""
+{_MERGED_SQL},
+avail AS (
+  SELECT * FROM merged
+  WHERE NOT coalesce(ends_with(uri, '/'), false)
+    AND NOT (in_preparation AND service IN ('arco-geo-series', 'arco-time-series'))
+    AND NOT coalesce(retired_date < TIMESTAMPTZ '2025-01-01 00:00:00+00', false)),
+parts AS (
+  SELECT DISTINCT product_id, dataset_id, version, part, released_date, retired_date, updating_start_date
+  FROM avail),
+part_ranks AS (
+  SELECT product_id, dataset_id, version, part, released_date, retired_date, updating_start_date,
+    CAST(row_number() OVER (PARTITION BY product_id, dataset_id, version ORDER BY
+      CASE WHEN released_date IS NULL OR released_date <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 0 ELSE 1 END,
+      CASE WHEN retired_date IS NULL THEN 0 ELSE 1 END,
+      retired_date DESC,
+      CASE part WHEN 'default' THEN 0 WHEN 'latest' THEN 1 WHEN 'bathy' THEN 2 ELSE 3 END,
+      part) AS INTEGER) AS part_rank
+  FROM parts),
+version_ranks AS (
+  SELECT product_id, dataset_id, version,
+    CAST(row_number() OVER (PARTITION BY product_id, dataset_id ORDER BY
+      CASE WHEN released_date IS NULL OR released_date <= TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 0 ELSE 1 END,
+      coalesce(retired_date, TIMESTAMPTZ '9999-01-01 00:00:00+00') DESC,
+      CASE WHEN regexp_full_match(version, '[0-9]{{6}}') THEN 0 ELSE 1 END,
+      version DESC) AS INTEGER) AS version_rank
+  FROM part_ranks WHERE part_rank = 1)
+"""
+
+CATALOGUE_AVAILABLE_SQL = f"""
+WITH {_RANKED_SQL}
+SELECT * FROM avail
+"""
+
+RANK_PARTS_SQL = f"""
+WITH {_RANKED_SQL}
+SELECT product_id, dataset_id, version, part, part_rank FROM part_ranks
+"""
+
+RANK_VERSIONS_SQL = f"""
+WITH {_RANKED_SQL}
+SELECT product_id, dataset_id, version, version_rank FROM version_ranks
+"""
+
+CATALOGUE_CURRENT_SQL = f"""
+WITH {_RANKED_SQL}
+SELECT p.product_id, p.dataset_id, p.version, p.part, p.part_rank
+FROM part_ranks p JOIN version_ranks v
+  ON p.product_id = v.product_id AND p.dataset_id = v.dataset_id AND p.version = v.version
+WHERE v.version_rank = 1
+  AND (p.released_date IS NULL OR p.released_date <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
+"""
+
+CATALOGUE_LOOKUP_SQL = f"""
+WITH {_RANKED_SQL}
+SELECT product_id, dataset_id, version, part, service, uri FROM avail
+WHERE dataset_id = 'ocn_glo_00000_phy_1'
+"""
+
+_RESOLVED_SQL = f"""
+{_RANKED_SQL},
+owner AS (SELECT dataset_id, min(product_id) AS product_id FROM avail GROUP BY dataset_id),
+services AS (
+  SELECT product_id, dataset_id, version, part, list(DISTINCT service) AS present
+  FROM avail GROUP BY product_id, dataset_id, version, part),
+r1 AS (
+  SELECT q.request_id, q.dataset_id, o.product_id, q.service AS req_service,
+    q.platform_ids IS NOT NULL AS platforms, q.dataset_part AS req_part,
+    coalesce(q.dataset_version,
+      (SELECT v.version FROM version_ranks v WHERE v.product_id = o.product_id
+         AND v.dataset_id = q.dataset_id AND v.version_rank = 1)) AS version
+  FROM subset_requests q LEFT JOIN owner o ON o.dataset_id = q.dataset_id),
+r2 AS (
+  SELECT r1.*,
+    EXISTS (SELECT 1 FROM version_ranks v WHERE v.product_id = r1.product_id
+      AND v.dataset_id = r1.dataset_id AND v.version = r1.version) AS has_version,
+    coalesce(r1.req_part,
+      (SELECT p.part FROM part_ranks p WHERE p.product_id = r1.product_id AND p.dataset_id = r1.dataset_id
+         AND p.version = r1.version AND p.part_rank = 1)) AS part
+  FROM r1),
+r3 AS (
+  SELECT r2.*, s.present IS NOT NULL AS has_part,
+    CASE
+      WHEN r2.req_service IS NOT NULL THEN
+        CASE WHEN list_contains(s.present, r2.req_service) THEN r2.req_service END
+      WHEN r2.platforms THEN
+        CASE WHEN list_contains(s.present, 'arco-platform-series') THEN 'arco-platform-series' END
+      ELSE coalesce(
+        CASE WHEN list_contains(s.present, 'arco-geo-series') THEN 'arco-geo-series' END,
+        CASE WHEN list_contains(s.present, 'arco-time-series') THEN 'arco-time-series' END,
+        CASE WHEN list_contains(s.present, 'omi-arco') THEN 'omi-arco' END,
+        CASE WHEN list_contains(s.present, 'static-arco') THEN 'static-arco' END,
+        CASE WHEN list_contains(s.present, 'arco-platform-series') THEN 'arco-platform-series' END)
+    END AS chosen
+  FROM r2 LEFT JOIN services s ON s.product_id = r2.product_id AND s.dataset_id = r2.dataset_id
+    AND s.version = r2.version AND s.part = r2.part),
+r4 AS (
+  SELECT *,
+    CASE WHEN product_id IS NULL THEN 'dataset not found'
+         WHEN NOT has_version THEN 'version not found'
+         WHEN NOT has_part THEN 'part not found'
+         WHEN chosen IS NULL THEN 'service not found' END AS error
+  FROM r3),
+resolved AS (
+  SELECT request_id, dataset_id, product_id,
+    CASE WHEN error IS NULL OR error IN ('part not found', 'service not found') THEN version END AS version,
+    CASE WHEN error IS NULL OR error = 'service not found' THEN part END AS part,
+    CASE WHEN error IS NULL THEN chosen END AS service,
+    error
+  FROM r4)
+"""
+
+RESOLVE_DATASET_SQL = f"""
+WITH {_RESOLVED_SQL}
+SELECT request_id, product_id, version, part, service, error FROM resolved
+"""
+
+# Accepted forms: YYYY, YYYY-MM, YYYY-MM-DD, YYYYMMDD, and YYYY-MM-DD then 'T'
+# or a space, HH:MM:SS, an optional fraction of 1 to 6 digits and optional Z.
+_REQUEST_TIME = """
+TRY_CAST(CASE
+    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}') THEN trim({c}) || '-01-01 00:00:00'
+    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}') THEN trim({c}) || '-01 00:00:00'
+    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN trim({c}) || ' 00:00:00'
+    WHEN regexp_full_match(trim({c}), '[0-9]{{8}}') THEN substr(trim({c}), 1, 4) || '-' || substr(trim({c}), 5, 2)
+      || '-' || substr(trim({c}), 7, 2) || ' 00:00:00'
+    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?')
+      THEN replace(replace(trim({c}), 'T', ' '), 'Z', '')
+  END AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+_REQUEST_TIMES_SQL = f"""
+request_times AS (
+  SELECT request_id,
+    {_REQUEST_TIME.format(c="start_datetime")} AS start_time,
+    {_REQUEST_TIME.format(c="end_datetime")} AS end_time
+  FROM subset_requests)
+"""
+
+NORMALIZE_TIMES_SQL = f"""
+WITH {_REQUEST_TIMES_SQL}
+SELECT request_id, start_time, end_time, epoch_us(start_time) // 1000 AS start_ms, epoch_us(end_time) // 1000 AS end_ms,
+  strftime(start_time, '%Y-%m-%dT%H:%M:%S')
+    || CASE WHEN strftime(start_time, '%f') <> '000000' THEN '.' || strftime(start_time, '%f') ELSE '' END
+    || CASE WHEN start_time IS NOT NULL THEN 'Z' END AS start_iso
+FROM request_times
+"""
+
+# Exact decimal arithmetic on the shortest text of each double.
+NORMALIZE_LONGITUDES_SQL = """
+WITH d AS (
+  SELECT request_id,
+    TRY_CAST(CAST(minimum_longitude AS VARCHAR) AS DECIMAL(38, 18)) AS lo,
+    TRY_CAST(CAST(maximum_longitude AS VARCHAR) AS DECIMAL(38, 18)) AS hi
+  FROM subset_requests)
+SELECT request_id,
+  CAST(((lo + 180) % 360 + 360) % 360 - 180 AS DOUBLE) AS lower,
+  CAST(180 - ((180 - hi) % 360 + 360) % 360 AS DOUBLE) AS upper
+FROM d
+"""
+
+FLAG_FRESHNESS_SQL = f"""
+WITH {_RESOLVED_SQL}, {_REQUEST_TIMES_SQL},
+flags AS (
+  SELECT r.request_id,
+    p.retired_date IS NOT NULL AS retiring,
+    coalesce(p.released_date > TIMESTAMPTZ '2025-01-01 00:00:00+00', false) AS unreleased,
+    p.updating_start_date IS NOT NULL
+      AND (t.end_time IS NULL OR t.end_time > p.updating_start_date) AS updating
+  FROM resolved r
+  JOIN part_ranks p ON p.product_id = r.product_id AND p.dataset_id = r.dataset_id
+    AND p.version = r.version AND p.part = r.part
+  JOIN request_times t ON t.request_id = r.request_id
+  WHERE r.error IS NULL)
+SELECT * FROM flags WHERE retiring OR unreleased OR updating
+"""
