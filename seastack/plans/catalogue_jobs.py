@@ -510,7 +510,7 @@ SELECT request_id, product_id, version, part, service, error FROM resolved
 
 # Accepted forms: YYYY, YYYY-MM, YYYY-MM-DD, YYYYMMDD, and YYYY-MM-DD then 'T'
 # or a space, HH:MM:SS, an optional fraction of 1 to 6 digits and optional Z.
-_REQUEST_TIME = """
+REQUEST_TIME_EXPR = """
 TRY_CAST(CASE
     WHEN regexp_full_match(trim({c}), '[0-9]{{4}}') THEN trim({c}) || '-01-01 00:00:00'
     WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}') THEN trim({c}) || '-01 00:00:00'
@@ -522,16 +522,16 @@ TRY_CAST(CASE
   END AS TIMESTAMP) AT TIME ZONE 'UTC'
 """
 
-_REQUEST_TIMES_SQL = f"""
+REQUEST_TIMES_CTE = f"""
 request_times AS (
   SELECT request_id,
-    {_REQUEST_TIME.format(c="start_datetime")} AS start_time,
-    {_REQUEST_TIME.format(c="end_datetime")} AS end_time
+    {REQUEST_TIME_EXPR.format(c="start_datetime")} AS start_time,
+    {REQUEST_TIME_EXPR.format(c="end_datetime")} AS end_time
   FROM subset_requests)
 """
 
 NORMALIZE_TIMES_SQL = f"""
-WITH {_REQUEST_TIMES_SQL}
+WITH {REQUEST_TIMES_CTE}
 SELECT request_id, start_time, end_time, epoch_us(start_time) // 1000 AS start_ms, epoch_us(end_time) // 1000 AS end_ms,
   strftime(start_time, '%Y-%m-%dT%H:%M:%S')
     || CASE WHEN strftime(start_time, '%f') <> '000000' THEN '.' || strftime(start_time, '%f') ELSE '' END
@@ -553,7 +553,7 @@ FROM d
 """
 
 FLAG_FRESHNESS_SQL = f"""
-WITH {_RESOLVED_SQL}, {_REQUEST_TIMES_SQL},
+WITH {_RESOLVED_SQL}, {REQUEST_TIMES_CTE},
 flags AS (
   SELECT r.request_id,
     p.retired_date IS NOT NULL AS retiring,

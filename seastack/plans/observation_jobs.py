@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seastack.functions import labels as L
 from seastack.functions.times import parse_request_time
 from seastack.operators import observations as O
+from seastack.plans.catalogue_jobs import REQUEST_TIMES_CTE
 from seastack.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -299,3 +300,99 @@ SELECT e.*, l.last_latitude, l.last_longitude, m.meta.i AS institution, m.meta.c
        array_to_string(list_concat(coalesce(m.dois, []), ['https://doi.org/10.99999/ins-nrt']), ' ') AS doi
 FROM e LEFT JOIN l USING (platform_id) LEFT JOIN m USING (platform_id)
 """
+
+_ISO_TIME = """
+strftime(make_timestamp(CAST(round(o.time * 1000000) AS BIGINT)), '%Y-%m-%dT%H:%M:%S')
+  || CASE WHEN CAST(round(o.time * 1000000) AS BIGINT) % 1000000 <> 0
+          THEN '.' || lpad(CAST(CAST(round(o.time * 1000000) AS BIGINT) % 1000000 AS VARCHAR), 6, '0')
+          ELSE '' END || 'Z'
+"""
+
+NORMALIZE_OBSERVATIONS_SQL = f"""
+SELECT o.variable, split_part(o.entity_id, '___', 1) AS platform_id, o.entity_type AS platform_type,
+       {_ISO_TIME} AS time,
+       o.longitude, o.latitude, o.elevation, o.pressure,
+       CASE WHEN o.is_approx_elevation THEN 0 ELSE 1 END AS is_depth_from_producer,
+       o.value, o.value_qc, p.institution, p.doi,
+       'https://doi.org/10.99999/ins-nrt' AS product_doi
+FROM observations o LEFT JOIN platforms p ON o.entity_id = p.entity_id
+"""
+
+# Each variable's value and QC come from the lowest-seq row of the cell where
+# each is not null; the rectangle is every time of a platform by every level
+# up to the platform's deepest.
+PLATFORM_PROFILES_SQL = f"""
+WITH r AS (
+  SELECT split_part(entity_id, '___', 1) AS platform_id, {_INSTANT} AS time, -elevation AS depth,
+         seq, variable, value, value_qc, latitude, longitude, pressure, is_approx_elevation
+  FROM observations
+  WHERE dataset_id = 'ins_glo_phybgc_nrt_profiles' AND elevation IS NOT NULL),
+lv AS (
+  SELECT platform_id, time, depth,
+         CAST(rank() OVER (PARTITION BY platform_id, time ORDER BY depth) - 1 AS INTEGER) AS depth_level
+  FROM (SELECT DISTINCT platform_id, time, depth FROM r)),
+cells AS (
+  SELECT r.*, lv.depth_level FROM r
+  JOIN lv ON lv.platform_id = r.platform_id AND lv.time = r.time AND lv.depth = r.depth),
+agg AS (
+  SELECT platform_id, time, depth_level,
+    arg_min(depth, seq) AS depth, arg_min(is_approx_elevation, seq) AS first_approx,
+    arg_min(latitude, seq) FILTER (WHERE latitude IS NOT NULL) AS latitude,
+    arg_min(longitude, seq) FILTER (WHERE longitude IS NOT NULL) AS longitude,
+    arg_min(pressure, seq) FILTER (WHERE pressure IS NOT NULL) AS pressure,
+    arg_min(value, seq) FILTER (WHERE variable = 'TEMP' AND value IS NOT NULL) AS "TEMP",
+    arg_min(value_qc, seq) FILTER (WHERE variable = 'TEMP' AND value_qc IS NOT NULL) AS "TEMP_QC",
+    arg_min(value, seq) FILTER (WHERE variable = 'PSAL' AND value IS NOT NULL) AS "PSAL",
+    arg_min(value_qc, seq) FILTER (WHERE variable = 'PSAL' AND value_qc IS NOT NULL) AS "PSAL_QC",
+    arg_min(value, seq) FILTER (WHERE variable = 'DOX1' AND value IS NOT NULL) AS "DOX1",
+    arg_min(value_qc, seq) FILTER (WHERE variable = 'DOX1' AND value_qc IS NOT NULL) AS "DOX1_QC",
+    arg_min(value, seq) FILTER (WHERE variable = 'CPHL' AND value IS NOT NULL) AS "CPHL",
+    arg_min(value_qc, seq) FILTER (WHERE variable = 'CPHL' AND value_qc IS NOT NULL) AS "CPHL_QC"
+  FROM cells GROUP BY platform_id, time, depth_level),
+rect AS (
+  SELECT t.platform_id, t.time, unnest(range(0, m.top + 1)) AS depth_level
+  FROM (SELECT DISTINCT platform_id, time FROM lv) t
+  JOIN (SELECT platform_id, max(depth_level) AS top FROM lv GROUP BY platform_id) m
+    ON m.platform_id = t.platform_id)
+SELECT x.platform_id, x.time, CAST(x.depth_level AS INTEGER) AS depth_level,
+  CASE WHEN a.first_approx THEN NULL ELSE a.depth END AS depth,
+  a.latitude, a.longitude, a.pressure, a."TEMP", a."TEMP_QC", a."PSAL", a."PSAL_QC",
+  a."DOX1", a."DOX1_QC", a."CPHL", a."CPHL_QC"
+FROM rect x LEFT JOIN agg a
+  ON a.platform_id = x.platform_id AND a.time = x.time AND a.depth_level = x.depth_level
+"""
+
+
+def _label_range(lo: str, hi: str, neg: str, pos: str) -> str:
+    one = "printf('%.2f', abs({v})) || CASE WHEN {v} < 0 THEN '" + neg + "' ELSE '" + pos + "' END"
+    return (
+        f"CASE WHEN {lo} IS NULL OR {hi} IS NULL THEN NULL WHEN {lo} = {hi} THEN "
+        + one.format(v=lo) + " ELSE " + one.format(v=lo) + " || '-' || " + one.format(v=hi) + " END"
+    )
+
+
+LABEL_OUTPUTS_SQL = f"""
+WITH {REQUEST_TIMES_CTE},
+q AS (
+  SELECT s.*, t.start_time, t.end_time FROM subset_requests s
+  JOIN request_times t ON t.request_id = s.request_id
+  WHERE starts_with(s.dataset_id, 'ins_')),
+parts AS (
+  SELECT request_id, [
+    dataset_id,
+    CASE WHEN len(variables) > 15 THEN 'multi-vars' ELSE array_to_string(variables, '-') END,
+    CASE WHEN len(platform_ids) > 15 THEN 'multi-platforms' ELSE array_to_string(platform_ids, '-') END,
+    {_label_range("minimum_longitude", "maximum_longitude", "W", "E")},
+    {_label_range("minimum_latitude", "maximum_latitude", "S", "N")},
+    CASE WHEN minimum_depth IS NULL OR maximum_depth IS NULL THEN NULL
+         WHEN minimum_depth = maximum_depth THEN printf('%.2f', abs(minimum_depth)) || 'm'
+         ELSE printf('%.2f', abs(minimum_depth)) || '-' || printf('%.2f', abs(maximum_depth)) || 'm' END,
+    CASE WHEN start_time IS NULL OR end_time IS NULL THEN NULL
+         WHEN strftime(start_time, '%Y-%m-%d') = strftime(end_time, '%Y-%m-%d') THEN strftime(start_time, '%Y-%m-%d')
+         ELSE strftime(start_time, '%Y-%m-%d') || '-' || strftime(end_time, '%Y-%m-%d') END
+  ] AS p
+  FROM q)
+SELECT request_id,
+  left(array_to_string(list_filter(p, lambda x: x IS NOT NULL AND x <> ''), '_'), 250) || '.csv' AS output_name
+FROM parts
+"""
