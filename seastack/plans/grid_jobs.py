@@ -644,6 +644,36 @@ def sink_grid_csv(spark: SparkSession, data_dir: str, prefix: str = "glo_phy_",
     return read_grid_csv(spark, written, grid.schema)
 
 
+# -- CF conventions and Zarr output -----------------------------------------
+
+def apply_cf_conventions(spark: SparkSession, data_dir: str, encodings=None) -> DataFrame:
+    """Every cube with measures decoded and standard attributes on each column.
+
+    `encodings` maps a variable to its `Encoding` (fill value, packing,
+    valid range); the stored cubes are unpacked floats with the netCDF
+    default fill value, which is the default.
+    """
+    from seastack.operators.conventions import apply_cf_conventions as cf
+
+    return cf(_grid(spark, data_dir), encodings)
+
+
+def sink_grid_zarr(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, chunks: dict | None = None
+) -> DataFrame:
+    """Write every cube, decoded and reported by depth, as one Zarr v2 store each.
+
+    Returns one row per chunk file written.
+    """
+    from seastack.operators.conventions import apply_cf_conventions as cf
+    from seastack.session import scratch_folder
+    from seastack.sinks.grid_zarr import write_grid_zarr
+
+    out = output_dir or scratch_folder(spark, "grid-zarr")
+    cube = cf(G.with_depth(_grid(spark, data_dir)))
+    return write_grid_zarr(cube, out, chunks)
+
+
 # -- polar cube -------------------------------------------------------------
 
 def _polar(spark: SparkSession, data_dir: str) -> DataFrame:
