@@ -674,6 +674,21 @@ def sink_grid_zarr(
     return write_grid_zarr(cube, out, chunks)
 
 
+def sink_grid_netcdf(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encodings=None
+) -> DataFrame:
+    """Write every cube, decoded and reported by depth, as NetCDF files, one per
+    dataset and time step; packed variables stay packed. Returns one row per file.
+    """
+    from seastack.operators.conventions import apply_cf_conventions as cf
+    from seastack.session import scratch_folder
+    from seastack.sinks.grid_netcdf import write_grid_netcdf
+
+    out = output_dir or scratch_folder(spark, "grid-netcdf")
+    cube = cf(G.with_depth(_grid(spark, data_dir)))
+    return write_grid_netcdf(cube, out, encodings)
+
+
 # -- polar cube -------------------------------------------------------------
 
 def _polar(spark: SparkSession, data_dir: str) -> DataFrame:

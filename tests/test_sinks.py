@@ -130,3 +130,97 @@ def test_zarr_job_writes_every_cell(spark, tmp_path):
         for r in report.where(F.col("variable") == "thetao").groupBy("dataset_id").agg(F.sum("cells").alias("n")).collect()
     }
     assert written == per_ds
+
+
+def read_classic_netcdf(path: str) -> tuple[dict, dict]:
+    """(variables as arrays, variable attributes) of a 64-bit-offset classic file."""
+    import struct
+
+    with open(path, "rb") as f:
+        buf = f.read()
+    assert buf[:4] == b"CDF\x02"
+    pos = 8
+
+    def i32():
+        nonlocal pos
+        v = struct.unpack(">i", buf[pos:pos + 4])[0]
+        pos += 4
+        return v
+
+    def name():
+        nonlocal pos
+        n = i32()
+        s = buf[pos:pos + n].decode()
+        pos += n + (4 - n % 4) % 4
+        return s
+
+    types = {2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
+
+    def attrs():
+        nonlocal pos
+        tag, n = i32(), i32()
+        out = {}
+        for _ in range(n if tag else 0):
+            k, t, m = name(), i32(), i32()
+            size = m * np.dtype(types[t]).itemsize
+            raw = buf[pos:pos + size]
+            pos += size + (4 - size % 4) % 4
+            out[k] = raw.decode() if t == 2 else np.frombuffer(raw, dtype=types[t])
+        return out
+
+    tag, ndims = i32(), i32()
+    dims = []
+    for _ in range(ndims):
+        dims.append((name(), i32()))
+    attrs()
+    tag, nvars = i32(), i32()
+    arrays, var_attrs = {}, {}
+    for _ in range(nvars):
+        vname = name()
+        ids = [i32() for _ in range(i32())]
+        va = attrs()
+        vtype, _vsize = i32(), i32()
+        begin = struct.unpack(">q", buf[pos:pos + 8])[0]
+        pos += 8
+        shape = [dims[i][1] for i in ids]
+        count = int(np.prod(shape)) if shape else 1
+        arrays[vname] = np.frombuffer(buf, dtype=types[vtype], count=count, offset=begin).reshape(shape)
+        var_attrs[vname] = va
+    return arrays, var_attrs
+
+
+def test_netcdf_round_trip_keeps_packing(spark, tmp_path):
+    from seastack.sinks.grid_netcdf import write_grid_netcdf
+
+    cube = apply_cf_conventions(small_cube(spark)).where(F.col("dataset_id") == "a")
+    enc = {"so": Encoding(scale_factor=0.25, add_offset=-1000.0)}
+    report = write_grid_netcdf(cube, str(tmp_path), enc).collect()
+    assert len(report) == 3
+    cells = cube.toPandas()
+    for rep in report:
+        arrays, attrs = read_classic_netcdf(os.path.join(str(tmp_path), rep["path"]))
+        assert "_FillValue" not in attrs["latitude"] and "_FillValue" not in attrs["time"]
+        assert attrs["so"]["_FillValue"][0] == -32767 and arrays["so"].dtype == np.dtype(">i2")
+        part = cells[cells["time"] == pd_timestamp(rep["time"])]
+        assert len(part) == rep["cells"]
+        for rec in part.itertuples(index=False):
+            idx = (0, int(np.searchsorted(arrays["depth"], rec.depth)),
+                   int(np.searchsorted(arrays["latitude"], rec.latitude)),
+                   int(np.searchsorted(arrays["longitude"], rec.longitude)))
+            t = arrays["thetao"][idx]
+            if rec.thetao is None or math.isnan(rec.thetao):
+                assert t == np.float32(FILL)
+            else:
+                assert t == np.float32(rec.thetao)
+            s = arrays["so"][idx]
+            if rec.so is None or math.isnan(rec.so):
+                assert s == -32767
+            else:
+                assert s * 0.25 - 1000.0 == pytest.approx(rec.so, abs=0.125)
+
+
+def pd_timestamp(t):
+    import pandas as pd
+
+    ts = pd.Timestamp(t)
+    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
