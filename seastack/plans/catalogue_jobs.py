@@ -567,3 +567,34 @@ flags AS (
   WHERE r.error IS NULL)
 SELECT * FROM flags WHERE retiring OR unreleased OR updating
 """
+
+EXPAND_AXIS_SQL = f"""
+WITH {_SCANNED_SQL},
+geo AS (
+  SELECT product_id, item_id, json_extract(json_extract(b, '$.assets'), '$.timeChunked.viewDims') AS vd
+  FROM assets WHERE catalogue_rank = 0 AND k = 'timeChunked'),
+coords AS (
+  SELECT product_id, item_id, cid, json_extract(vd, '$."' || cid || '".coords') AS co
+  FROM (SELECT product_id, item_id, vd, unnest(json_keys(vd)) AS cid FROM geo)),
+listed AS (
+  SELECT product_id, item_id, cid, CAST(json_extract(co, '$.values') AS DOUBLE[]) AS v
+  FROM coords WHERE json_type(co, '$.values') = 'ARRAY'),
+spans AS (
+  SELECT product_id, item_id, cid,
+    CASE WHEN json_type(co, '$.min') = 'VARCHAR'
+         THEN epoch(CAST(json_extract_string(co, '$.min') AS TIMESTAMPTZ))
+         ELSE CAST(json_extract(co, '$.min') AS DOUBLE) END AS mn,
+    CASE WHEN json_type(co, '$.max') = 'VARCHAR'
+         THEN epoch(CAST(json_extract_string(co, '$.max') AS TIMESTAMPTZ))
+         ELSE CAST(json_extract(co, '$.max') AS DOUBLE) END AS mx,
+    CAST(json_extract(co, '$.step') AS DOUBLE) AS step
+  FROM coords WHERE coalesce(json_type(co, '$.values'), 'NULL') <> 'ARRAY'),
+stepped AS (
+  SELECT product_id, item_id, cid, mn, step, unnest(range(0, CAST(floor((mx - mn) / step) + 1 AS BIGINT))) AS i
+  FROM spans)
+SELECT product_id, item_id, cid AS coordinate_id, CAST(generate_subscripts(v, 1) - 1 AS INTEGER) AS position,
+  unnest(v) AS value
+FROM listed
+UNION ALL
+SELECT product_id, item_id, cid, CAST(i AS INTEGER), mn + i * step FROM stepped
+"""

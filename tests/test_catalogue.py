@@ -24,6 +24,7 @@ CASES = [
     (J.normalize_times, J.NORMALIZE_TIMES_SQL),
     (J.normalize_longitudes, J.NORMALIZE_LONGITUDES_SQL),
     (J.flag_freshness, J.FLAG_FRESHNESS_SQL),
+    (J.expand_axis, J.EXPAND_AXIS_SQL),
 ]
 
 
