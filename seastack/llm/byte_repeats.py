@@ -31,7 +31,7 @@ def without_repeated_bytes(
     corpus, the same document included. All copies go, judged on the input. Null texts count as
     empty, and repeated rows are copies of each other. `length` must be 16 at least.
     """
-    kind = Repeats(byte_tokens, length, spacing=max(1, length // 6), depth=1)
+    kind = Repeats(byte_tokens, length, spacing=max(1, length // 6), depth=2)
     keyed = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     spans = repeated_spans(keyed_texts(keyed), kind)
 
