@@ -98,7 +98,8 @@ def paragraph_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     text = np.searchsorted(offsets, starts, side="right") - 1
     number = used - np.searchsorted(edges, offsets[text])
     features = (np.concatenate(values) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    return np.concatenate(owners), features, pairs, pair_line, text, number
+    once = np.unique(np.concatenate(owners) << FEATURE_BITS | features)  # a repeated word counts once
+    return once >> FEATURE_BITS, once & ((1 << FEATURE_BITS) - 1), pairs, pair_line, text, number
 
 
 def _block(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +117,7 @@ class LicenceModel:
     notices: list[list[np.ndarray]]
 
     def logits(self, owner: np.ndarray, features: np.ndarray, paragraphs: int) -> np.ndarray:
-        order = np.argsort(owner, kind="stable")
-        sums = np.add.reduceat(self.weights[features[order]], np.searchsorted(owner[order], np.arange(paragraphs)), axis=0)
+        sums = np.add.reduceat(self.weights[features], np.searchsorted(owner, np.arange(paragraphs)), axis=0)
         share = np.append(np.full(len(self.families) - 1, (1 - UNKNOWN_SHARE) / (len(self.families) - 1)), UNKNOWN_SHARE)
         return sums / np.sqrt(np.bincount(owner, minlength=paragraphs))[:, None] + np.log(share)
 
