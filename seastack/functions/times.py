@@ -29,7 +29,7 @@ def _num(text: Column, default: int) -> Column:
 
 def parse_request_time(c: Column) -> Column:
     """Parse requested time text into a UTC timestamp, null when unreadable."""
-    s = F.trim(c)
+    s = F.trim(c, F.lit(" \t\n\x0b\f\r"))
     dashed = s.rlike(_DASHED)
     compact = s.rlike(_COMPACT)
     pat_y = F.when(dashed, _group(s, _DASHED, 1)).otherwise(_group(s, _COMPACT, 1))

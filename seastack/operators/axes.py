@@ -33,11 +33,9 @@ from seastack.functions.longitudes import longitude_lower_value
 METHODS = ("inside", "strict-inside", "outside", "nearest")
 
 # Beyond this many datasets the resolved bounds are joined to the cube
-# instead of being written into the filter as literals.
+# instead of being written into the filter as literals. Both compare at the
+# stored precision, so the rows are the same.
 LITERAL_DATASET_LIMIT = 64
-# Upper bound on datasets for a broadcast of the resolved bounds; each row is
-# a handful of numbers.
-BROADCAST_DATASET_LIMIT = 1_000_000
 
 
 def check_method(method: str) -> str:
@@ -429,8 +427,6 @@ def apply_resolved(
 
 
 def _apply_by_join(grid: DataFrame, live: list[Resolved], axes: dict[str, Axis]) -> DataFrame:
-    if len(live) > BROADCAST_DATASET_LIMIT:
-        raise ValueError("too many datasets in one request")
     spark = grid.sparkSession
     names = sorted({n for r in live for n in r.bounds})
     rows = []
@@ -444,8 +440,7 @@ def _apply_by_join(grid: DataFrame, live: list[Resolved], axes: dict[str, Axis])
         f"`__lo_{n}` double, `__hi_{n}` double" for n in names
     )
     bounds = spark.createDataFrame(rows, schema)
-    # One small row per dataset, counted above: safe to broadcast.
-    joined = grid.join(F.broadcast(bounds), "dataset_id")
+    joined = grid.join(bounds, "dataset_id")
     cond = F.lit(True)
     for n in names:
         a = axes[n]
@@ -457,6 +452,8 @@ def _apply_by_join(grid: DataFrame, live: list[Resolved], axes: dict[str, Axis])
             ).otherwise(F.col(a.column)).cast("double")
         else:
             v = a.value()
+        if a.kind == "float":
+            v, lo, hi = v.cast("float"), lo.cast("float"), hi.cast("float")
         cond = cond & (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
     out = joined.where(cond)
     if "longitude" in axes:

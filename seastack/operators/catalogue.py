@@ -221,7 +221,7 @@ def freshness(
     as_of: dt.datetime = AS_OF,
     fail_on_updating: bool = False,
 ) -> DataFrame:
-    """Requests whose part is retiring, unreleased or being updated in the period."""
+    """Whether each resolved request's part is retiring, unreleased or being updated in the period."""
     from seastack.functions.times import parse_request_time
 
     dates = part_ranks.select(*PART_KEY, "released_date", "retired_date", "updating_start_date")
@@ -239,7 +239,7 @@ def freshness(
             F.col("updating_start_date").isNotNull()
             & (F.col("__end").isNull() | (F.col("__end") > F.col("updating_start_date")))
         ).alias("updating"),
-    ).where(F.col("retiring") | F.col("unreleased") | F.col("updating"))
+    )
     if fail_on_updating:
         hit = flags.where(F.col("updating")).select("request_id").limit(1).collect()
         if hit:

@@ -512,13 +512,13 @@ SELECT request_id, product_id, version, part, service, error FROM resolved
 # or a space, HH:MM:SS, an optional fraction of 1 to 6 digits and optional Z.
 REQUEST_TIME_EXPR = """
 TRY_CAST(CASE
-    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}') THEN trim({c}) || '-01-01 00:00:00'
-    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}') THEN trim({c}) || '-01 00:00:00'
-    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN trim({c}) || ' 00:00:00'
-    WHEN regexp_full_match(trim({c}), '[0-9]{{8}}') THEN substr(trim({c}), 1, 4) || '-' || substr(trim({c}), 5, 2)
-      || '-' || substr(trim({c}), 7, 2) || ' 00:00:00'
-    WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?')
-      THEN replace(replace(trim({c}), 'T', ' '), 'Z', '')
+    WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{{4}}') THEN trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) || '-01-01 00:00:00'
+    WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{{4}}-[0-9]{{2}}') THEN trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) || '-01 00:00:00'
+    WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) || ' 00:00:00'
+    WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{{8}}') THEN substr(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 1, 4) || '-' || substr(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 5, 2)
+      || '-' || substr(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 7, 2) || ' 00:00:00'
+    WHEN regexp_full_match(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?')
+      THEN replace(replace(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), 'T', ' '), 'Z', '')
   END AS TIMESTAMP) AT TIME ZONE 'UTC'
 """
 
@@ -565,7 +565,7 @@ flags AS (
     AND p.version = r.version AND p.part = r.part
   JOIN request_times t ON t.request_id = r.request_id
   WHERE r.error IS NULL)
-SELECT * FROM flags WHERE retiring OR unreleased OR updating
+SELECT * FROM flags
 """
 
 EXPAND_AXIS_SQL = f"""

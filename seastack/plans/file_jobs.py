@@ -285,8 +285,7 @@ def incremental_file_ingest(
 
     work = work_dir or scratch_folder(spark, "ingest")
     ingest_once(
-        spark, data_dir, f"{work}/files", f"{work}/checkpoint", glob,
-        listing_files="object_listing*.parquet",
+        spark, f"{data_dir}/object_listing*.parquet", f"{work}/files", f"{work}/checkpoint", glob
     )
     return handled_files(spark, f"{work}/files")
 

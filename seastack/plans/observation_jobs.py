@@ -57,19 +57,21 @@ def enrich_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform entities matched by each request's platform ids.
 
-    Requests none of whose ids match are logged as errors.
+    Requests none of whose ids match are errors: their number is logged, and
+    unknown_platform_requests lists them all.
     """
+    failed = unknown_platform_requests(spark, data_dir).count()
+    if failed:
+        log.error("%d requests have no known platform id", failed)
+    return O.resolve_platforms(read_table(spark, data_dir, "subset_requests"), _platforms(spark, data_dir))
+
+
+def unknown_platform_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(request_id, platform_ids) of every request that names platforms but matches none."""
     requests = read_table(spark, data_dir, "subset_requests")
-    matched = O.resolve_platforms(requests, _platforms(spark, data_dir))
-    unmatched = (
-        requests.where(F.size(F.coalesce(F.col("platform_ids"), F.array())) > 0)
-        .select("request_id")
-        .join(matched.select("request_id").distinct(), "request_id", "left_anti")
-    )
-    sample = [r["request_id"] for r in unmatched.limit(20).collect()]
-    if sample:
-        log.error("requests with no known platform id: %s", sample)
-    return matched
+    matched = O.resolve_platforms(requests, _platforms(spark, data_dir)).select("request_id").distinct()
+    named = requests.where(F.size(F.coalesce(F.col("platform_ids"), F.array())) > 0)
+    return named.select("request_id", "platform_ids").join(matched, "request_id", "left_anti")
 
 
 def depth_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ _NUMBER = r"(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)"
 
 
 def document(body: Column) -> Column:
-    """The parsed body, null when it is not JSON at all."""
-    return F.try_parse_json(body)
+    """The parsed body, null when it is not exactly one JSON value."""
+    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def kind(doc: Column, path: str) -> Column:

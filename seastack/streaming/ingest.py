@@ -38,24 +38,21 @@ def new_files(entries: DataFrame, glob: str) -> DataFrame:
 
 def ingest_once(
     spark: SparkSession,
-    listing_folder: str,
+    listing_path: str,
     output_path: str,
     checkpoint_path: str,
     glob: str = "*.nc",
     max_files_per_batch: int | None = None,
-    listing_files: str | None = None,
 ) -> None:
     """Handle every listing entry that has arrived and not been handled yet.
 
-    `listing_folder` is watched for new Parquet files of listing entries;
-    `listing_files` optionally narrows which file names in it are read.
+    `listing_path` is watched for new Parquet files of listing entries. It may
+    be a folder or a pattern that matches files, folders of part files, or both.
     """
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    if listing_files:
-        reader = reader.option("pathGlobFilter", listing_files)
-    entries = reader.parquet(listing_folder)
+    entries = reader.parquet(listing_path)
     query = (
         new_files(entries, glob)
         .writeStream.format("parquet")
