@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastack.llm.repeats import Repeats, byte_tokens, keyed_texts, merged_spans, repeated_spans
+from seastack.llm.repeats import Repeats, byte_tokens, keyed_texts, merged_spans, repeated_spans, with_spans
 from seastack.tables import read_table
 
 LENGTH = 400
@@ -51,7 +51,7 @@ def without_repeated_bytes(
 
     text = F.coalesce("text", F.lit(""))
     rows = keyed.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    return rows.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return with_spans(rows, spans).select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_spans bigint, kept binary"
     )
 

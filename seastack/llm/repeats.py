@@ -128,6 +128,38 @@ def _candidates(rows: DataFrame, kind: Repeats, repeated: RepeatedKeys) -> DataF
     return rows.mapInArrow(scan, "row_key bigint, first int, last int, core bigint, stretch bigint")
 
 
+def _present(keys: DataFrame) -> RepeatedKeys:
+    """A filter of fixed size that every row_key of the table passes, and few others."""
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), 2)
+
+    return count_keys(keys.select("row_key"), twice, depth=2)
+
+
+def _where_present(rows: DataFrame, present: RepeatedKeys, wanted: bool = True) -> DataFrame:
+    """The rows that pass the filter, or those that do not, before their texts are shuffled."""
+    shared, at = rows.sparkSession.sparkContext.broadcast(present.bits), rows.columns.index("row_key")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = RepeatedKeys(shared.value)
+        for batch in batches:
+            keys = batch.column(at).to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(known.possible(keys) == wanted))
+
+    return rows.mapInArrow(scan, rows.schema)
+
+
+def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add `spans` to the rows by row_key; only texts that can have any are shuffled."""
+    spans = written(spans, "spans")
+    present = _present(spans)
+    found = _where_present(rows, present).join(spans, "row_key", "left").select(*rows.columns, "spans")
+    clean = _where_present(rows, present, wanted=False)
+    return found.union(clean.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
+
+
 def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFrame:
     """One row for each window of the groups; `alone` tells that its stretch occurs once."""
     asked = groups.groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "core", "alone")).alias("groups"))
@@ -150,7 +182,7 @@ def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFr
                 ["row_key", "first", "core", "id", "alone"],
             )
 
-    texts = rows.join(asked, "row_key")
+    texts = _where_present(rows, _present(groups)).join(asked, "row_key")
     return texts.mapInArrow(scan, "row_key bigint, first int, core bigint, id bigint, alone boolean")
 
 
@@ -175,6 +207,7 @@ def repeated_spans(rows: DataFrame, kind: Repeats) -> DataFrame:
     whole = groups.join(stretches.where("n > 1").select("core", "stretch"), ["core", "stretch"], "left_semi")
     mixed = stretches.groupBy("core").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     asked = stretches.join(mixed.select("core"), "core", "left_semi").select("one.*", "core", (F.col("n") == 1).alias("alone"))
+    asked = written(asked, "mixed-stretches")
     windows = written(_single_windows(rows, asked, kind), "windows")
     again = windows.groupBy("core", "id").agg(F.count("*").alias("n")).where("n > 1").select("core", "id")
     single = windows.where("alone").join(again, ["core", "id"], "left_semi")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastack.llm.repeats import Repeats, keyed_texts, merged_spans, repeated_spans, word_tokens
+from seastack.llm.repeats import Repeats, keyed_texts, merged_spans, repeated_spans, with_spans, word_tokens
 from seastack.tables import read_table
 
 WORDS = 35
@@ -50,7 +50,7 @@ def without_repeated_words(
 
     text = F.coalesce("text", F.lit(""))
     rows = keyed.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    return rows.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return with_spans(rows, spans).select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string"
     )
 
