@@ -8,6 +8,7 @@ has a fixed size, whatever the number of keys: with more keys it only excludes f
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from seastack.llm.blocks import mix
 
-CELL_BITS = 26
+CELL_BITS = 27
 BLOCK_BITS = 16
 #: Keys that a task counts before it sends its cells.
 FLUSH_KEYS = 1 << 20
@@ -44,16 +45,24 @@ def _counted(keys: np.ndarray, rows: int) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters: dict[int, np.ndarray] = {}
+    """Add up the counters of one block after the other; the rows come sorted by block."""
+    current, counter = None, np.zeros(1 << BLOCK_BITS, np.uint8)
+
+    def close() -> pa.RecordBatch:
+        bits = np.packbits(counter == 2, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([bits])], ["block", "bits"])
+
     for batch in batches:
         for block, once, often in zip(*(column.to_pylist() for column in batch.columns)):
-            counter = counters.setdefault(block, np.zeros(1 << BLOCK_BITS, np.uint8))
+            if block != current:
+                if current is not None:
+                    yield close()
+                current, counter = block, np.zeros(1 << BLOCK_BITS, np.uint8)
             cells = np.frombuffer(once, np.uint16)
             counter[cells] = np.minimum(counter[cells] + 1, 2)
             counter[np.frombuffer(often, np.uint16)] = 2
-    for block, counter in counters.items():
-        bits = np.packbits(counter == 2, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits])], ["block", "bits"])
+    if current is not None:
+        yield close()
 
 
 class RepeatedKeys:
@@ -62,6 +71,14 @@ class RepeatedKeys:
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    def packed(self) -> tuple[bytes, tuple[int, ...]]:
+        """A compressed form to broadcast; few keys make few bytes."""
+        return zlib.compress(self.bits, 1), self.bits.shape
+
+    @classmethod
+    def unpacked(cls, packed: tuple[bytes, tuple[int, ...]]) -> RepeatedKeys:
+        return cls(np.frombuffer(zlib.decompress(packed[0]), np.uint8).reshape(packed[1]))
+
     def possible(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be repeated; False is certain."""
         found = np.ones(len(keys), bool)
@@ -90,6 +107,7 @@ def count_keys(
     merged = (
         rows.mapInArrow(count, "block int, once binary, often binary")
         .repartition("block")
+        .sortWithinPartitions("block")
         .mapInArrow(_merged, "block int, bits binary")
     )
     bits = np.zeros((depth << CELL_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)

@@ -111,10 +111,10 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _candidates(rows: DataFrame, kind: Repeats, repeated: RepeatedKeys) -> DataFrame:
     """Groups of windows whose core may be repeated."""
-    shared = rows.sparkSession.sparkContext.broadcast(repeated.bits)
+    shared = rows.sparkSession.sparkContext.broadcast(repeated.packed())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = RepeatedKeys(shared.value)
+        known = RepeatedKeys.unpacked(shared.value)
         for block, data, offsets in text_blocks(batches):
             text, first, last, _, core, stretch = kind.groups(kind.tokens(data, offsets))
             kept = known.possible(core)
@@ -128,25 +128,31 @@ def _candidates(rows: DataFrame, kind: Repeats, repeated: RepeatedKeys) -> DataF
     return rows.mapInArrow(scan, "row_key bigint, first int, last int, core bigint, stretch bigint")
 
 
-def _present(keys: DataFrame) -> RepeatedKeys:
-    """A filter of fixed size that every row_key of the table passes, and few others."""
+def _keys(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    first, *others = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False).view(np.uint64) for c in columns)
+    for other in others:
+        first = mix(first, other)
+    return first
 
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+
+def _count(rows: DataFrame, columns: list[str], weight: int = 1) -> RepeatedKeys:
+    """Count the rows of each key; with weight 2, every key of the table counts as repeated."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            yield np.repeat(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), 2)
+            yield np.repeat(_keys(batch, columns), weight)
 
-    return count_keys(keys.select("row_key"), twice, depth=2)
+    return count_keys(rows.select(*columns), keys, depth=2)
 
 
-def _where_present(rows: DataFrame, present: RepeatedKeys, wanted: bool = True) -> DataFrame:
-    """The rows that pass the filter, or those that do not, before their texts are shuffled."""
-    shared, at = rows.sparkSession.sparkContext.broadcast(present.bits), rows.columns.index("row_key")
+def _where_possible(rows: DataFrame, known: RepeatedKeys, columns: list[str], wanted: bool = True) -> DataFrame:
+    """The rows whose key may be repeated, or the others, picked before anything is shuffled."""
+    shared = rows.sparkSession.sparkContext.broadcast(known.packed())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = RepeatedKeys(shared.value)
+        counted = RepeatedKeys.unpacked(shared.value)
         for batch in batches:
-            keys = batch.column(at).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield batch.filter(pa.array(known.possible(keys) == wanted))
+            yield batch.filter(pa.array(counted.possible(_keys(batch, columns)) == wanted))
 
     return rows.mapInArrow(scan, rows.schema)
 
@@ -154,9 +160,9 @@ def _where_present(rows: DataFrame, present: RepeatedKeys, wanted: bool = True)
 def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Add `spans` to the rows by row_key; only texts that can have any are shuffled."""
     spans = written(spans, "spans")
-    present = _present(spans)
-    found = _where_present(rows, present).join(spans, "row_key", "left").select(*rows.columns, "spans")
-    clean = _where_present(rows, present, wanted=False)
+    present = _count(spans, ["row_key"], weight=2)
+    found = _where_possible(rows, present, ["row_key"]).join(spans, "row_key", "left").select(*rows.columns, "spans")
+    clean = _where_possible(rows, present, ["row_key"], wanted=False)
     return found.union(clean.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
 
 
@@ -182,7 +188,7 @@ def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFr
                 ["row_key", "first", "core", "id", "alone"],
             )
 
-    texts = _where_present(rows, _present(groups)).join(asked, "row_key")
+    texts = _where_possible(rows, _count(groups, ["row_key"], weight=2), ["row_key"]).join(asked, "row_key")
     return texts.mapInArrow(scan, "row_key bigint, first int, core bigint, id bigint, alone boolean")
 
 
@@ -209,6 +215,7 @@ def repeated_spans(rows: DataFrame, kind: Repeats) -> DataFrame:
     asked = stretches.join(mixed.select("core"), "core", "left_semi").select("one.*", "core", (F.col("n") == 1).alias("alone"))
     asked = written(asked, "mixed-stretches")
     windows = written(_single_windows(rows, asked, kind), "windows")
+    windows = _where_possible(windows, _count(windows, ["core", "id"]), ["core", "id"])
     again = windows.groupBy("core", "id").agg(F.count("*").alias("n")).where("n > 1").select("core", "id")
     single = windows.where("alone").join(again, ["core", "id"], "left_semi")
     spans = whole.select("row_key", "first", (F.col("last") + kind.window).alias("stop")).union(
