@@ -59,7 +59,9 @@ class ItemIndex:
         self.edits = np.array([int(len(c) * EDIT_RATE) for c in self.codes], np.int64)
         lengths = np.array([len(c) for c in self.codes], np.int64)
         self.bound = lengths - QGRAM + 1 - self.edits * QGRAM
-        self.band = int(self.edits.max(initial=0)) + 1
+        self.band = self.edits + 1
+        self.reach = int((lengths + 4 * self.band).max(initial=0))
+        self.longest = int(lengths.max(initial=0))
         grams = [_qgrams(c) for c in self.codes]
         keys = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(keys, kind="stable")
@@ -82,8 +84,8 @@ class ItemIndex:
         times = self.count[slot]
         hit = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.item[hit]
-        band = (np.repeat(at, times) - self.position[hit]) // self.band
-        span = len(codes) // self.band + 1000 + int(self.position.max(initial=0))
+        band = (np.repeat(at, times) - self.position[hit]) // self.band[item]
+        span = len(codes) + self.longest + 1
         # every hit counts for its own stripe; a band is two neighbouring stripes
         stripes, counts = np.unique(item * (2 * span) + band + span, return_counts=True)
         follows = np.zeros(len(counts), np.int64)
@@ -94,20 +96,27 @@ class ItemIndex:
             before[1:] = np.where(np.diff(stripes) == 1, counts[:-1], 0)
         owner = stripes // (2 * span)
         kept = counts + np.maximum(follows, before) >= self.bound[owner]
-        return np.stack([owner[kept], (stripes[kept] % (2 * span) - span) * self.band], axis=1)
+        stripes, owner = stripes[kept], owner[kept]
+        # an alignment also covers the next stripe, so every second one of a run is enough
+        run = np.cumsum(np.diff(stripes, prepend=-2) != 1)
+        place = np.arange(len(run))
+        kept = (place - np.searchsorted(run, run)) % 2 == 0
+        return np.stack([owner[kept], (stripes[kept] % (2 * span) - span) * self.band[owner[kept]]], axis=1)
 
     def align(self, item: int, codes: np.ndarray, diagonal: int) -> tuple[int, int]:
         """(edits, end) of the best place of the item near a band of diagonals in `codes`."""
-        low = max(0, diagonal - 2 * self.band)
+        band, edits = int(self.band[item]), int(self.edits[item])
+        low = max(0, diagonal - 2 * band)
         wanted = self.codes[item]
-        region = codes[low : max(0, diagonal) + 3 * self.band + len(wanted) + int(self.edits[item])]
-        return banded_distance(wanted, region, 5 * self.band + int(self.edits[item])) if len(region) else (len(wanted), 0)
+        region = codes[low : max(0, diagonal) + 3 * band + len(wanted) + edits]
+        return banded_distance(wanted, region, 5 * band + edits, edits) if len(region) else (len(wanted), 0)
 
 
-def banded_distance(wanted: np.ndarray, region: np.ndarray, width: int) -> tuple[int, int]:
+def banded_distance(wanted: np.ndarray, region: np.ndarray, width: int, limit: int) -> tuple[int, int]:
     """Fewest edits that turn `wanted` into a part of `region`, and where that part ends.
 
-    Row i only looks at region positions i - width to i + width.
+    Row i only looks at region positions i - width to i + width. The cheapest cell of a row never
+    falls, so once it exceeds `limit` the rest is left out and a number above `limit` is returned.
     """
     far = len(wanted) + len(region) + 1
     size = 2 * width + 2
@@ -119,11 +128,13 @@ def banded_distance(wanted: np.ndarray, region: np.ndarray, width: int) -> tuple
     row = np.where((ends >= 0) & (ends <= len(region)), 0, far)
     for i, char in enumerate(wanted, 1):
         ends = i - width + steps
-        kept = row + (padded[i - 1 + 1 : i - 1 + 1 + size] != char)
-        dropped = np.append(row[1:], far) + 1
-        row = np.where((ends >= 0) & (ends <= len(region)), np.minimum(kept, dropped), far)
-        row = np.minimum.accumulate(row - steps) + steps
-        row = np.where((ends >= 0) & (ends <= len(region)), row, far)
+        inside = (ends >= 0) & (ends <= len(region))
+        cost = row + (padded[i : i + size] != char)
+        cost[:-1] = np.minimum(cost[:-1], row[1:] + 1)
+        row = np.where(inside, cost, far)
+        row = np.where(inside, np.minimum.accumulate(row - steps) + steps, far)
+        if i % 16 == 0 and (least := int(row.min())) > limit:
+            return least, 0
     best = int(row.argmin())
     return int(row[best]), len(wanted) - width + best
 
@@ -132,10 +143,9 @@ def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int]]:
     """(item_id, end position in the normalised text, edits) for each item that a text holds."""
     text = normalise(text)
     codes = _codes(text)
-    overlap = max((len(c) for c in index.codes), default=0) + 4 * index.band
     best: dict[int, tuple[int, int]] = {}
     for first in range(0, max(1, len(codes)), SCAN_CHARS):
-        part = codes[first : first + SCAN_CHARS + overlap]
+        part = codes[first : first + SCAN_CHARS + index.reach]
         for item, diagonal in index.regions(part).tolist():
             if item not in best and (place := text.find(index.texts[item])) >= 0:
                 best[item] = (0, place + len(index.texts[item]))  # needs no alignment
