@@ -7,7 +7,8 @@ axes in the catalogue: reference coordinate, step or value list, chunk
 length, and a growth factor for geometric (depth) chunking. From the
 request's bounds alone this module counts, per request and layout, the
 chunks touched and the cells selected. It is all column arithmetic on the
-(request, layout, axis) rows, followed by a product per (request, layout).
+(request, layout, variable, axis) rows, followed by a product over the axes
+of each variable and a sum over the variables.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seastack.functions.tiles import geometric_tile
+from seastack.functions.tiles import arithmetic_tile, geometric_tile
 from seastack.operators.catalogue import PART_KEY
 from seastack.operators.requests import clean_requests
 
@@ -23,56 +24,63 @@ LAYOUTS = ["arco-geo-series", "arco-time-series"]
 MAP_LAYOUT = "arco-geo-series"
 
 BYTES_PER_VALUE = 4
+#: Bytes in a megabyte of binary data, as size estimates are reported.
+BINARY_MB = 1_048_000.0
+VERTICAL = ["elevation", "depth"]
 
 
-def _product(values: Column) -> Column:
-    return F.aggregate(values, F.lit(1.0).cast("double"), lambda a, b: a * b.cast("double"))
+def request_axis_bounds(requests: DataFrame) -> DataFrame:
+    """(request_id, variables, method, bounds): bounds maps an axis to lo, hi and wrap in its stored frame."""
 
+    def axis(name: str, lo: Column, hi: Column, wrap: Column | None = None) -> list[Column]:
+        wrap = F.lit(False) if wrap is None else wrap
+        return [F.lit(name), F.struct(lo.cast("double").alias("lo"), hi.cast("double").alias("hi"), wrap.alias("wrap"))]
 
-def request_axis_bounds(requests: DataFrame) -> DataFrame:
-    """(request_id, coordinate_id, lo, hi, wrap) in the stored frame of each axis."""
-    clean = clean_requests(requests)
-    stacked = F.explode(
-        F.array(
-            F.struct(F.lit("longitude").alias("coordinate_id"), F.col("lon_lo").alias("lo"),
-                     F.col("lon_hi").alias("hi"), F.col("lon_wrap").alias("wrap")),
-            F.struct(F.lit("latitude").alias("coordinate_id"), F.col("lat_lo").alias("lo"),
-                     F.col("lat_hi").alias("hi"), F.lit(False).alias("wrap")),
-            F.struct(F.lit("elevation").alias("coordinate_id"), (-F.col("depth_hi")).alias("lo"),
-                     (-F.col("depth_lo")).alias("hi"), F.lit(False).alias("wrap")),
-            F.struct(F.lit("time").alias("coordinate_id"), F.col("time_lo").alias("lo"),
-                     F.col("time_hi").alias("hi"), F.lit(False).alias("wrap")),
-        )
-    )
-    return clean.select(
+    depth_lo, depth_hi = F.col("depth_lo"), F.col("depth_hi")
+    return clean_requests(requests).select(
         "request_id",
-        F.greatest(F.size(F.coalesce("variables", F.array().cast("array<string>"))), F.lit(1)).alias("n_variables"),
-        stacked.alias("b"),
-    ).select("request_id", "n_variables", "b.*")
+        F.transform(F.coalesce("variables", F.array().cast("array<string>")), lambda v: F.lower(F.trim(v))).alias("wanted"),
+        "method",
+        F.create_map(
+            *axis("longitude", F.col("lon_lo"), F.col("lon_hi"), F.col("lon_wrap")),
+            *axis("latitude", F.col("lat_lo"), F.col("lat_hi")),
+            *axis("elevation", -depth_hi, -depth_lo),
+            *axis("depth", depth_lo, depth_hi),
+            *axis("time", F.col("time_lo"), F.col("time_hi")),
+        ).alias("bounds"),
+    )
 
 
 def layout_axes(coords: DataFrame) -> DataFrame:
-    """Chunking parameters of every axis of every layout row.
+    """Chunking parameters of every axis of every variable of every layout row.
 
     `coords` comes from `operators.catalogue.coordinate_rows` over asset rows.
+    A chunk length is one number for all variables or a number for each.
     """
     dim = F.col("__dim")
-    length = F.coalesce(
-        F.try_variant_get(dim, "$.chunkLen", "double"),
-        F.array_max(F.map_values(F.try_variant_get(dim, "$.chunkLen", "map<string,double>"))),
-        F.lit(1.0),
-    )
-    factor = F.element_at(
-        F.map_values(F.try_variant_get(dim, "$.chunkGeometricFactor", "map<string,double>")), 1
+    variables = F.map_values(F.try_variant_get(
+        F.col("__doc"), "$.properties['cube:variables']",
+        "map<string,struct<id:string,standardName:string,dimensions:array<string>>>",
+    ))
+
+    def of_variable(path: str) -> Column:
+        each = F.try_variant_get(dim, path, "map<string,double>")
+        return F.coalesce(F.try_variant_get(dim, path, "double"), F.try_element_at(each, F.col("variable.id")),
+                          F.array_max(F.map_values(each)))
+
+    rows = coords.withColumn("variable", F.explode(variables)).where(
+        F.array_contains("variable.dimensions", F.col("coordinate_id"))
     )
-    return coords.select(
+    return rows.select(
         *PART_KEY,
         "service",
         "coordinate_id",
+        F.col("variable.id").alias("variable"),
+        F.array(F.lower("variable.id"), F.lower("variable.standardName")).alias("names"),
         F.try_variant_get(dim, "$.chunkType", "string").alias("chunk_type"),
-        length.alias("chunk_len"),
+        F.coalesce(of_variable("$.chunkLen"), F.lit(1.0)).alias("chunk_len"),
         F.try_variant_get(dim, "$.chunkRefCoord", "double").alias("ref"),
-        factor.alias("factor"),
+        of_variable("$.chunkGeometricFactor").alias("factor"),
         "step",
         F.coalesce(F.col("__min"), F.array_min("__values")).alias("mn"),
         F.coalesce(F.col("__max"), F.array_max("__values")).alias("mx"),
@@ -80,81 +88,94 @@ def layout_axes(coords: DataFrame) -> DataFrame:
     )
 
 
-def _span_chunks(lo: Column, hi: Column) -> tuple[Column, Column]:
-    """(chunks, cells) of the range [lo, hi] on a min/max/step axis."""
-    ref = F.coalesce(F.col("ref"), F.col("mn"))
-    width = F.col("step") * F.col("chunk_len")
-    a = F.greatest(lo, F.col("mn"))
-    b = F.least(hi, F.col("mx"))
-    first = F.ceil((a - F.col("mn")) / F.col("step") - F.lit(1e-9))
-    last = F.floor((b - F.col("mn")) / F.col("step") + F.lit(1e-9))
-    cells = F.greatest(last - first + 1, F.lit(0))
-    chunks = F.when(
-        cells > 0,
-        F.floor((F.col("mn") + last * F.col("step") - ref) / width)
-        - F.floor((F.col("mn") + first * F.col("step") - ref) / width) + 1,
-    ).otherwise(F.lit(0))
-    return chunks.cast("double"), cells.cast("double")
-
-
-def _list_chunks(lo: Column, hi: Column) -> tuple[Column, Column]:
-    """(chunks, cells) of the range [lo, hi] on a value-list axis."""
-    indexed = F.filter(
-        F.transform(F.col("values"), lambda v, i: F.struct(v.alias("v"), i.alias("i"))),
-        lambda s: (s["v"] >= lo) & (s["v"] <= hi),
-    )
-    geometric = F.col("chunk_type") == "geometric"
-    ids = F.transform(
-        indexed,
-        lambda s: F.when(
-            geometric,
-            geometric_tile(s["v"], F.coalesce(F.col("ref"), F.col("mn")), F.col("chunk_len"), F.col("factor")),
-        ).otherwise(F.floor(s["i"] / F.col("chunk_len")).cast("long")),
-    )
-    return F.size(F.array_distinct(ids)).cast("double"), F.size(indexed).cast("double")
+def _stepped_cells(lo: Column, hi: Column) -> Column:
+    """Grid values that the method selects in [lo, hi] on a min/max/step axis."""
+    a, b = ((x - F.col("mn")) / F.col("step") for x in (lo, hi))
+    slack = F.lit(1e-9)
+    inside = F.floor(b + slack) - F.ceil(a - slack)
+    outside = F.ceil(b - slack) - F.floor(a + slack)
+    nearest = F.floor(b + 0.5) - F.floor(a + 0.5)
+    return F.when(lo == hi, F.lit(0)).when(F.col("method") == "outside", outside).when(
+        F.col("method") == "nearest", nearest
+    ).otherwise(inside) + 1
+
+
+def _listed_cells(lo: Column, hi: Column) -> Column:
+    """Grid values that the method selects in [lo, hi] on a value-list axis."""
+    values = F.col("values")
+    below = F.array_max(F.filter(values, lambda v: v <= lo))
+    above = F.array_min(F.filter(values, lambda v: v >= hi))
+
+    def closest(x: Column) -> Column:
+        return F.array_min(F.transform(values, lambda v: F.struct(F.abs(v - x).alias("d"), (-v).alias("v"))))["v"] * -1
+
+    outside, nearest = F.col("method") == "outside", F.col("method") == "nearest"
+    first = F.when(outside, F.coalesce(below, lo)).when(nearest, closest(lo)).otherwise(lo)
+    last = F.when(outside, F.coalesce(above, hi)).when(nearest, closest(hi)).otherwise(hi)
+    return F.when(lo == hi, F.lit(1)).otherwise(F.size(F.filter(values, lambda v: (v >= first) & (v <= last))))
+
+
+def _range_cost(lo: Column, hi: Column) -> tuple[Column, Column]:
+    """(chunks, cells) of one range on an axis; a range beyond the axis costs nothing.
+
+    A range between two grid values, like a point, costs its nearest layer.
+    Value lists give an upper estimate: a range may begin inside a chunk, so
+    one more chunk counts than its values would fill.
+    """
+    a, b = F.greatest(lo, F.col("mn")), F.least(hi, F.col("mx"))
+    ref, length = F.coalesce("ref", "mn"), F.col("chunk_len")
+    listed = F.col("values").isNotNull()
+    cells = F.greatest(F.when(listed, _listed_cells(a, b)).otherwise(_stepped_cells(a, b)), F.lit(1))
+    in_range = F.size(F.filter("values", lambda v: (v >= a) & (v <= b)))
+    chunks = (
+        F.when(F.col("chunk_type") == "geometric",
+               geometric_tile(b, ref, length, F.col("factor")) - geometric_tile(a, ref, length, F.col("factor")))
+        .when(listed, F.floor(in_range / length))
+        .otherwise(arithmetic_tile(b, ref, length, F.coalesce("step", F.lit(1.0)))
+                   - arithmetic_tile(a, ref, length, F.coalesce("step", F.lit(1.0))))
+    ) + 1
+    return tuple(F.when(a <= b, n).otherwise(F.lit(0)).cast("double") for n in (chunks, cells))
 
 
 def request_costs(requests: DataFrame, resolved: DataFrame, coords: DataFrame) -> DataFrame:
-    """(request_id, dataset_id, service, chunks, cells, read_mb) per layout.
+    """Chunks, cells and megabytes read per request and layout.
 
     `resolved` maps requests to their catalogue part (product, dataset,
     version, part); `coords` are the coordinate rows of the available layout
-    assets.
+    assets. Chunks and megabytes are summed over the requested variables, by
+    short or standard name; a request that names none reads all of them, and
+    one that names only unknown ones reads nothing.
     """
     axes = layout_axes(coords.where(F.col("service").isin(LAYOUTS)))
-    bounds = request_axis_bounds(requests)
     parts = resolved.where(F.col("error").isNull()).select("request_id", *PART_KEY)
-    j = parts.join(axes, PART_KEY).join(bounds, ["request_id", "coordinate_id"], "left")
-    lo = F.coalesce(F.col("lo"), F.col("mn"))
-    hi = F.coalesce(F.col("hi"), F.col("mx"))
-    listed = F.col("values").isNotNull()
-    c1, n1 = _span_chunks(lo, hi)
-    l1, m1 = _list_chunks(lo, hi)
+    bound = F.try_element_at("bounds", F.col("coordinate_id"))
+    j = parts.join(request_axis_bounds(requests), "request_id").join(axes, PART_KEY)
+    j = j.withColumns({
+        "lo": F.coalesce(bound["lo"], "mn"), "hi": F.coalesce(bound["hi"], "mx"), "wrap": F.coalesce(bound["wrap"], F.lit(False)),
+        "asked": (F.size("wanted") == 0) | F.arrays_overlap("wanted", F.array_compact("names")),
+    })
+    whole = _range_cost(F.col("lo"), F.col("hi"))
     # A longitude range crossing 180 is the two pieces on either side.
-    c2a, n2a = _span_chunks(lo, F.col("mx"))
-    c2b, n2b = _span_chunks(F.col("mn"), hi)
-    chunks = F.when(F.col("wrap"), c2a + c2b).when(listed, l1).otherwise(c1)
-    cells = F.when(F.col("wrap"), n2a + n2b).when(listed, m1).otherwise(n1)
-    per_axis = j.select(
-        "request_id", "dataset_id", "service",
-        F.coalesce("n_variables", F.lit(1)).alias("n_variables"),
-        chunks.alias("chunks"), cells.alias("cells"), F.col("chunk_len").alias("chunk_len"),
+    east, west = _range_cost(F.col("lo"), F.col("mx")), _range_cost(F.col("mn"), F.col("hi"))
+    chunks, cells = (F.when(F.col("wrap"), e + w).otherwise(n) for n, e, w in zip(whole, east, west))
+    per_variable = j.where("asked is not null").groupBy("request_id", "dataset_id", "service", "variable", "asked").agg(
+        F.product(chunks).alias("chunks"),
+        F.product(cells).alias("cells"),
+        F.product(chunks * F.col("chunk_len")).alias("read"),
+        F.count("*").alias("n_axes"),
+        F.max(F.col("coordinate_id").isin(VERTICAL)).alias("vertical"),
     )
-    agg = per_axis.groupBy("request_id", "dataset_id", "service").agg(
-        _product(F.collect_list("chunks")).alias("chunks"),
-        _product(F.collect_list("cells")).alias("cells"),
-        _product(F.collect_list("chunk_len")).alias("chunk_cells"),
-        F.max("n_variables").alias("n_variables"),
-    )
-    return agg.select(
-        "request_id",
-        "dataset_id",
-        "service",
-        F.col("chunks").cast("long").alias("chunks"),
-        F.col("cells").cast("long").alias("cells"),
-        (F.col("chunks") * F.col("chunk_cells") * F.lit(BYTES_PER_VALUE) * F.col("n_variables")
-         / F.lit(1048576.0)).alias("read_mb"),
-        "n_variables",
+
+    def asked(name: str) -> Column:
+        return F.when(F.col("asked"), F.col(name)).otherwise(F.lit(0))
+
+    return per_variable.groupBy("request_id", "dataset_id", "service").agg(
+        F.sum(asked("chunks")).cast("long").alias("chunks"),
+        F.max(asked("cells")).cast("long").alias("cells"),
+        (F.sum(asked("read")) * BYTES_PER_VALUE / F.lit(BINARY_MB)).alias("read_mb"),
+        F.count_if("asked").alias("n_variables"),
+        F.max("n_axes").alias("n_axes"),
+        F.max("vertical").alias("vertical"),
     )
 
 
@@ -166,8 +187,8 @@ def cheapest(costs: DataFrame) -> DataFrame:
     return costs.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
 
 
-def output_estimate(cells: Column, n_variables: Column, n_axes: int = 4) -> tuple[Column, Column]:
+def output_estimate(cells: Column, n_variables: Column, n_axes: Column, vertical: Column) -> tuple[Column, Column]:
     """(binary MB, CSV MB) of a result of `cells` grid points."""
-    binary = cells * n_variables * F.lit(BYTES_PER_VALUE) / F.lit(1048576.0)
-    csv = cells * (F.lit(n_axes) + n_variables) * F.lit(10) / F.lit(1048576.0)
+    binary = F.lit(0.013) + cells * n_variables * F.lit(BYTES_PER_VALUE) / F.lit(BINARY_MB)
+    csv = cells * (n_axes + n_variables) * F.when(vertical, F.lit(10)).otherwise(F.lit(7)) / F.lit(1048576.0)
     return binary, csv

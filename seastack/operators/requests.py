@@ -298,16 +298,13 @@ def variable_mask(variables: Column, name: str) -> Column:
     return (F.size(wanted) == 0) | F.array_contains(wanted, name.lower()) | F.array_contains(wanted, std.lower())
 
 
-def subset_many(grid: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply every request to the cubes of `grid` in one pass.
+def request_boxes(axes: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The box of axis values that each valid request selects, from the axis table alone.
 
-    Returns (rows, report): rows are (request_id, dataset_id, time, depth or
-    elevation, latitude, longitude, measures), with measures a request did
-    not ask for left null and longitudes of a range crossing 180 relabelled to
-    run on continuously; report has one row per request with its status:
-    'ok', or the reason it was not cut.
+    Returns (boxes, report): boxes have the lowest and highest value per axis
+    (null is open); report has one row per request with its status: 'ok', or
+    the reason it is not cut.
     """
-    axes = axis_table(grid)
     ext = extents(axes)
     clean = clean_requests(requests)
     known = clean.join(ext.select("dataset_id").distinct(), "dataset_id", "left_semi")
@@ -351,21 +348,6 @@ def subset_many(grid: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFr
         "depth_lo", "depth_hi", "time_lo", "time_hi",
         empty.alias("empty"),
     )
-    live = boxes.where(~F.col("empty"))
-    cells = cut(grid, live)
-    measures = [m for m in MEASURES if m in grid.columns]
-    rows = cells.select(
-        "request_id",
-        "dataset_id",
-        "time",
-        F.when(F.col("vertical_axis") == "elevation", F.col("elevation").cast("double"))
-        .otherwise(-F.col("elevation").cast("double")).alias("vertical"),
-        "vertical_axis",
-        "latitude",
-        F.when(F.col("lon_wrap") & (F.col("longitude") < F.col("lon_lo")), F.col("longitude") + 360)
-        .otherwise(F.col("longitude")).alias("longitude"),
-        *[F.when(variable_mask(F.col("variables"), m), F.col(m)).alias(m) for m in measures],
-    )
     report = clean.select("request_id", "dataset_id", "method", "method_ok").join(
         ext.select("dataset_id").distinct().withColumn("__known", F.lit(True)), "dataset_id", "left"
     ).join(errors, "request_id", "left").join(
@@ -380,4 +362,44 @@ def subset_many(grid: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFr
         .otherwise(F.lit("ok"))
         .alias("status"),
     )
+    return boxes.where(~F.col("empty")), report
+
+
+def count_cells(axes: DataFrame, boxes: DataFrame) -> DataFrame:
+    """(request_id, dataset_id, cells): the product of the axis values inside each box."""
+    v, wrapped = F.col("v"), (F.col("axis") == "longitude") & F.col("lon_wrap")
+    ends = {"longitude": "lon", "latitude": "lat", "depth": "depth", "time": "time"}
+    lo, hi = (
+        F.coalesce(*(F.when(F.col("axis") == axis, F.col(f"{name}_{end}")) for axis, name in ends.items()))
+        for end in ("lo", "hi")
+    )
+    above, below = F.coalesce(v >= lo, F.lit(True)), F.coalesce(v <= hi, F.lit(True))
+    inside = F.when(wrapped, above | below).otherwise(above & below)
+    per_axis = boxes.join(axes, "dataset_id").groupBy("request_id", "dataset_id", "axis").agg(F.count_if(inside).alias("n"))
+    return per_axis.groupBy("request_id", "dataset_id").agg(F.product("n").cast("long").alias("cells"))
+
+
+def subset_many(grid: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply every request to the cubes of `grid` in one pass.
+
+    Returns (rows, report): rows are (request_id, dataset_id, time, depth or
+    elevation, latitude, longitude, measures), with measures a request did
+    not ask for left null and longitudes of a range crossing 180 relabelled to
+    run on continuously; report is that of `request_boxes`.
+    """
+    live, report = request_boxes(axis_table(grid), requests)
+    cells = cut(grid, live)
+    measures = [m for m in MEASURES if m in grid.columns]
+    rows = cells.select(
+        "request_id",
+        "dataset_id",
+        "time",
+        F.when(F.col("vertical_axis") == "elevation", F.col("elevation").cast("double"))
+        .otherwise(-F.col("elevation").cast("double")).alias("vertical"),
+        "vertical_axis",
+        "latitude",
+        F.when(F.col("lon_wrap") & (F.col("longitude") < F.col("lon_lo")), F.col("longitude") + 360)
+        .otherwise(F.col("longitude")).alias("longitude"),
+        *[F.when(variable_mask(F.col("variables"), m), F.col(m)).alias(m) for m in measures],
+    )
     return rows, report
