@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,27 @@ def test_notices_found_among_ordinary_lines(documents, model):
     assert got == {i: (2, family) for i, family in enumerate(want)}
 
 
+def test_wrapped_notices_with_comment_marks(documents, model):
+    long = {family: max(notices, key=len) for family, notices in L.NOTICES.items()}
+    want, texts = [], []
+    for mark in ("", " * ", "# ", "// ", "dnl "):
+        for family, notice in sorted(long.items()):
+            for width in (40, 72):
+                lines = textwrap.wrap(notice, width)
+                texts.append("\n".join([ORDINARY[0], *(mark + line for line in lines), ORDINARY[1]]))
+                want.append((1, family))
+    got = [(r.doc_id, r.line, r.family) for r in L.licence_notices(documents(texts), model).collect()]
+    assert sorted(got) == [(i, *w) for i, w in enumerate(want)]
+
+
+def test_licences_named_alike_are_told_apart(documents, model):
+    names = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+    texts = [f"This work is licensed under the GNU {name} Public License, version 2." for name in names.values()]
+    texts += [f"SPDX-License-Identifier: {short}-2.1-only" for short in names]
+    got = {r.doc_id: r.family for r in L.licence_notices(documents(texts), model).collect()}
+    assert got == dict(enumerate([*names] * 2))
+
+
 def test_odd_rows(documents, model):
     notice = L.NOTICES["MIT"][0]
     texts = [None, "", "\n\n", "...", "ice " * 50_000, notice, notice, ORDINARY[0], "x\n" * 3000 + notice]
