@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seastack.llm.bpe import encode_texts
+from seastack.llm.bpe import decode_texts, encode_texts
 from seastack.llm.decontamination import drop_contaminated
 from seastack.llm.exact_dedup import drop_exact_duplicates
 from seastack.llm.quality import drop_low_quality
@@ -39,8 +39,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document that is left."""
-    return encode_texts(docs)
+    """The token ids of each document that is left, and the text they decode to."""
+    return decode_texts(encode_texts(docs))
 
 
 STAGES = [
