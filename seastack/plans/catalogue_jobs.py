@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,9 +204,13 @@ def intersect_searches(
 
 
 def describe_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The available catalogue as one JSON product tree per main-catalogue product."""
+    """The available catalogue as one JSON tree per product.
+
+    A product that several catalogues list is described as in the one of lowest rank.
+    """
     cat = Catalogue(spark, data_dir)
-    products = C.scan_products(cat.products).where(F.col("catalogue_rank") == 0)
+    lowest = F.min("catalogue_rank").over(Window.partitionBy("product_id"))
+    products = C.scan_products(cat.products).withColumn("lowest", lowest).where("catalogue_rank = lowest").drop("lowest")
     return K.render_tree(products, cat.available, cat.part_ranks, cat.version_ranks)
 
 

@@ -51,6 +51,19 @@ def test_white_space_around_times_and_file_names(spark):
     assert {r.entry for r in files.request_entries(requests).collect()} == {"x.nc", "y.nc"}
 
 
+def test_products_that_only_the_mirror_lists_are_described(spark, small_dir, scratch):
+    for table in ("catalogue_products", "catalogue_items"):
+        rows = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+        if table == "catalogue_products":
+            want = {r.product_id for r in catalogue_jobs.describe_catalogue_job(spark, small_dir).collect()}
+            moved = F.when(F.col("product_id") == min(want), 1).otherwise(F.col("catalogue_rank"))
+            again = rows.where(F.col("product_id") == max(want)).withColumn("catalogue_rank", F.lit(1))
+            rows = rows.withColumn("catalogue_rank", moved.cast(rows.schema["catalogue_rank"].dataType)).unionByName(again)
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    got = [r.product_id for r in catalogue_jobs.describe_catalogue_job(spark, scratch).collect()]
+    assert len(want) > 1 and sorted(got) == sorted(want)
+
+
 def test_only_one_json_object_is_a_document(spark):
     bodies = ['{"id": "a"}', ' {"id": "a"} ', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}, null', "[]", "", "{", '{"id": 1}', None]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
