@@ -1,11 +1,9 @@
-"""Remove byte strings that occur more than once in a corpus, by bucket-pointer refinement.
+"""Remove byte strings that occur more than once in a corpus.
 
-Suffixes that could begin a repeat fall into buckets by their first bytes. The sizes of the initial
-buckets are counted over all texts, and suffixes alone in theirs are finished. The others are
-refined round by round: each suffix is keyed by its own bucket and by the bucket that begins where
-its known prefix ends, and the refined identifiers serve as the later buckets of the next round.
-Only equality of the first `length` bytes matters here, so buckets are grouped, not ranked. See
-`repeats` for how suffixes are chosen so that no repeat is lost.
+No suffix array is built and no buckets of suffixes are refined: only equality of `length` bytes
+matters here, not the order of suffixes, and sorting would shuffle a row for every byte. Instead
+strings are taken together by anchors, those whose core of bytes occurs once are ruled out by a
+table of counters, and the rest are grouped by hashes. See `repeats` for why no repeat is lost.
 """
 
 from __future__ import annotations
