@@ -12,15 +12,16 @@ where rows repeat. Sources without kept terms, and languages without any, are re
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seastack.llm.blocks import text_blocks
 from seastack.llm.tables import written
 from seastack.tables import read_table
 
@@ -32,65 +33,65 @@ TOP_TERMS = 10
 SCALE = 1_000_000_000
 #: Terms whose shares are compared at once.
 BLOCK_TERMS = 4096
-#: Characters of text whose chunks are counted together before they leave the task.
-BLOCK_CHARS = 32_000_000
+#: Bytes of text whose chunks are counted together before they leave the task.
+BLOCK_BYTES = 1 << 25
+
+CHUNKS = "lang string, chunk string, holders bigint, uses array<struct<source:string,n:bigint>>, documents array<bigint>"
+
+
+def _block_counts(lang: str, rows: pa.RecordBatch, numbers: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+    """Chunk counts of one block of documents (lang, source, text) in one language."""
+    words = pc.ascii_split_whitespace(rows.column(2))
+    encoded = words.flatten().dictionary_encode()
+    names = rows.column(1).dictionary_encode()
+    total, sources = len(encoded.dictionary), len(names.dictionary)
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    ends = words.offsets.to_numpy()
+    found = [np.unique(codes[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
+    sizes = [len(chunks) for chunks, _ in found]
+    use = np.concatenate([chunks for chunks, _ in found]) * sources + np.repeat(names.indices.to_numpy(), sizes)
+    order = np.argsort(use, kind="stable")
+    use, times = use[order], np.concatenate([times for _, times in found])[order]
+    documents = np.repeat(numbers, sizes)[order]
+    first = np.flatnonzero(np.diff(use, prepend=-1))
+    source = pa.DictionaryArray.from_arrays(pa.array(use[first] % sources), names.dictionary).cast(pa.string())
+    pairs = pa.StructArray.from_arrays([source, pa.array(np.add.reduceat(times, first))], ["source", "n"])
+    chunk = use // sources
+    holders = np.bincount(chunk, minlength=total)
+    rare = holders < least
+    table = pa.RecordBatch.from_arrays(
+        [
+            pa.DictionaryArray.from_arrays(pa.array(np.zeros(total, np.int32)), pa.array([lang], pa.string())).cast(pa.string()),
+            encoded.dictionary,
+            pa.array(holders),
+            pa.ListArray.from_arrays(_offsets(np.bincount(chunk[first], minlength=total)), pairs),
+            pa.ListArray.from_arrays(_offsets(np.where(rare, holders, 0)), pa.array(documents[rare[chunk]])),
+        ],
+        ["lang", "chunk", "holders", "uses", "documents"],
+    )
+    for start in range(0, total, 1 << 16):
+        yield table.slice(start, 1 << 16)
+
 
-CHUNKS = "lang string, chunk string, uses array<struct<source:string,n:bigint>>, documents array<bigint>"
+def _offsets(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
 
 
 def chunk_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Rows (lang, chunk, uses, documents), one per block of documents, language and chunk.
+    """Rows (lang, chunk, holders, uses, documents), one per block of documents, language and chunk.
 
-    `uses` counts the chunk in each source. `documents` names the documents of the block that hold
-    it, the first `min_documents` of them if there are more: those alone prove it frequent.
+    `holders` is the number of the block's documents with the chunk, `uses` its occurrences in each
+    source. `documents` names the holders if they are fewer than `min_documents`.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        groups, size = defaultdict(list), 0
-        for batch in batches:
-            for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
-                groups[lang, source].append((row, text))
-                row, size = row + 1, size + len(text)
-                if size >= BLOCK_CHARS:
-                    yield from emit(groups)
-                    groups, size = defaultdict(list), 0
-        yield from emit(groups)
-
-    def emit(groups: dict) -> Iterator[pa.RecordBatch]:
-        for lang in {lang for lang, _ in groups}:
-            uses, holders = defaultdict(list), defaultdict(list)
-            for source in [source for other, source in groups if other == lang]:
-                total = Counter()
-                for document, text in groups[lang, source]:
-                    # each document's own chunks: their counts add up, their set names the document
-                    chunks = text.encode().split()
-                    total.update(chunks)
-                    for chunk in set(chunks):
-                        known = holders[chunk]
-                        if len(known) < min_documents:
-                            known.append(document)
-                for chunk, n in total.items():
-                    uses[chunk].append((source, n))
-            chunks = list(uses)
-            for first in range(0, len(chunks), 1 << 16):
-                part = chunks[first : first + (1 << 16)]
-                found = [uses[chunk] for chunk in part]
-                flat = [use for use in found for use in use]
-                pairs = pa.StructArray.from_arrays(
-                    [pa.array([s for s, _ in flat], pa.string()), pa.array([n for _, n in flat], pa.int64())],
-                    ["source", "n"],
-                )
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang] * len(part), pa.string()),
-                        pa.array(part, pa.binary()).cast(pa.string()),
-                        pa.ListArray.from_arrays(pa.array(ends), pairs),
-                        pa.array([holders[chunk] for chunk in part], pa.list_(pa.int64())),
-                    ],
-                    ["lang", "chunk", "uses", "documents"],
-                )
+        for rows, _, _ in text_blocks(batches, size=BLOCK_BYTES):
+            numbers = np.arange(row, row + len(rows))
+            row += len(rows)
+            for lang in rows.column(0).unique():
+                own = pc.equal(rows.column(0), lang)
+                yield from _block_counts(lang.as_py(), rows.filter(own), numbers[own.to_numpy(zero_copy_only=False)], min_documents)
 
     return docs.select("lang", "source", "text").mapInArrow(count, CHUNKS)
 
@@ -98,20 +99,29 @@ def chunk_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n): occurrences of the terms that enough documents of the language hold."""
     counted = written(chunk_counts(docs, min_documents), "chunks")
-    terms = counted.select("chunk").distinct().select(
-        "chunk", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term")
+    per_lang = counted.groupBy("lang", "chunk").agg(F.sum("holders").alias("holders"))
+    terms = written(
+        per_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "holders")).alias("langs"))
+        .select("chunk", "langs", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
+        .select("chunk", "term", F.inline("langs")),
+        "chunk-terms",
     )
-    frequent = (
-        counted.select("lang", "chunk", "documents").join(terms, "chunk")
+    # the holders of a term are at least those of its commonest chunk, and at most those of all its chunks
+    bounds = terms.groupBy("lang", "term").agg(F.max("holders").alias("least"), F.sum("holders").alias("most"))
+    unsure = bounds.where((F.col("least") < min_documents) & (F.col("most") >= min_documents))
+    counted_out = (
+        terms.join(unsure.select("lang", "term"), ["lang", "term"])
+        .join(counted.select("lang", "chunk", "documents"), ["lang", "chunk"])
         .select("lang", "term", F.explode("documents").alias("document"))
-        .groupBy("lang", "term").agg(F.countDistinct("document").alias("documents"))
-        .where(F.col("documents") >= min_documents)
+        .groupBy("lang", "term").agg(F.countDistinct("document").alias("holders"))
+        .where(F.col("holders") >= min_documents)
     )
+    frequent = bounds.where(F.col("least") >= min_documents).select("lang", "term").union(counted_out.select("lang", "term"))
     return (
-        counted.select("lang", "chunk", "uses").join(terms, "chunk")
+        counted.select("lang", "chunk", "uses")
+        .join(terms.select("lang", "chunk", "term").join(frequent, ["lang", "term"]), ["lang", "chunk"])
         .select("lang", "term", F.inline("uses"))
         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-        .join(frequent.select("lang", "term"), ["lang", "term"])
     )
 
 

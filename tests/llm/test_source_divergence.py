@@ -58,7 +58,7 @@ def test_matches_brute_force(spark):
 
 def test_blocks_add_up(spark, monkeypatch):
     rows = [(i, f"word{i % 7} shared w{i}", "en", f"s{i % 3}", "") for i in range(60)]
-    monkeypatch.setattr(D, "BLOCK_CHARS", 50)
+    monkeypatch.setattr(D, "BLOCK_BYTES", 50)
     got = D.source_divergence(spark.createDataFrame(rows, SCHEMA).coalesce(2), 8).collect()
     assert {tuple(r) for r in got} == plain_divergence(rows, 8, 10)
 
