@@ -2,11 +2,11 @@
 
 Two small collections of minhash groups are computed per document. A table key joins one group of
 each collection, so a document takes part in the square of the number of tables that its minhashes
-would fill alone. Rows meet by their first group; there, the second group completes the key. A pair
-counts in its first table only, and every candidate is confirmed on the full sets.
+would fill alone. Rows meet by their first group; there, the second group completes the key. Every link is confirmed on full sets.
 
-Only components are wanted, so candidates are confirmed in two steps: first each document with its
-most similar partner, then only the pairs that still lie in different components.
+Only components are wanted. Candidates first chain documents into families, so that every link lies
+inside one family. There each full set is compared with all others until nothing is left that could
+join two components; no list of pairs is ever built.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ SIMILARITY = 80
 MISS = 1e-5
 #: Similarity of unrelated documents, and how many of them may share a minhash group.
 UNRELATED, GROUP_MATES = 0.02, 100
-#: Members of a bucket that one task compares; larger buckets are compared part by part.
+#: Members of a bucket, and shingles of a family, that are compared at once; larger ones are dealt
+#: to parts, and every two parts meet in a task of their own.
 BUCKET_PART = 2048
+FAMILY_PART = 4_000_000
 
 
 class WordHashes(dict):
@@ -96,25 +98,26 @@ def signatures(docs: DataFrame, size: int, groups: int, id_col: str = "doc_id",
     return rows.mapInArrow(scan, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, signature binary")
 
 
-def bucket_rows(sets: DataFrame) -> DataFrame:
-    """The rows of each bucket of two or more sets, dealt to blocks that one task can compare."""
-    rows = sets.select("id", "n_shingles", "signature", "root", F.posexplode("keys").alias("place", "key"))
-    sizes = rows.groupBy("key").count().where("count > 1").selectExpr("key", f"ceil(count / {BUCKET_PART}) as parts")
+def dealt(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
+    """Add a `block` to the rows of each key that has two or more, so that any two rows meet in a block.
+
+    Keys of more than `limit` weight are dealt to parts, and each two parts form a block.
+    """
+    sizes = (
+        rows.groupBy(key).agg(F.count("*").alias("members"), F.expr(f"ceil(sum({weight}) / {limit})").alias("parts"))
+        .where("members > 1").select(key, "parts")
+    )
     return (
-        rows.join(sizes, "key")
+        rows.join(sizes, key)
         .withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-        .select(
-            F.struct("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).alias("block"),
-            F.expr("part = greatest(part, other)").alias("is_high"), F.expr("part = least(part, other)").alias("is_low"),
-            "id", "n_shingles", "signature", "root", "place",
-        )
-        .withColumn("block", F.xxhash64("block"))
+        .withColumn("block", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
+        .drop("part", "other", "parts", key)
     )
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of one block after the other, from batches sorted by block."""
+    """The rows of one block after the other, from batches sorted by block (the first column)."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         blocks = batch.column(0).to_numpy()
@@ -128,92 +131,99 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def candidates(sets: DataFrame, size: int, groups: int, best_only: bool, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of sets that share a table key and whose signatures don't rule them out.
+def _links(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
+    """Link every member to the one that names its component."""
+    linked = np.flatnonzero(label != np.arange(len(ids)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[label[linked]])], ["a", "b"])
 
-    `best_only` keeps each set's most similar partner per block. Pairs in one component are left out.
-    """
+
+def _join(label: np.ndarray, member: int, others: np.ndarray) -> None:
+    joined = np.unique(np.append(label[others], label[member]))
+    if len(joined) > 1:
+        label[np.isin(label, joined)] = joined[0]
+
+
+def family_links(sets: DataFrame, size: int, groups: int, similarity: int = SIMILARITY) -> DataFrame:
+    """Links (a, b) that chain all sets which share a table key, unless their signatures rule them out."""
     total, share = 2 * groups * size, similarity / 100
     least = total * share - 5 * math.sqrt(total * share * (1 - share))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _members(batches):
-            if len(rows) < 2:
-                continue
-            ids, counts, roots = (rows[c].to_numpy() for c in ("id", "n_shingles", "root"))
-            high, low = rows["is_high"].to_numpy(), rows["is_low"].to_numpy()
-            place = rows["place"][0].as_py()
+            rows = rows.sort_by("id")
+            ids, counts = rows["id"].to_numpy(), rows["n_shingles"].to_numpy()
             values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(len(rows), 2, groups, size)
-            tags = np.zeros(values.shape[:3], np.uint64)
+            second = np.zeros((len(rows), groups), np.uint64)
             for k in range(size):
-                tags = tags << np.uint64(16) | values[..., k]  # up to four minhashes fit; more only blur the filter
+                second = mix(second, values[:, 1, :, k].astype(np.uint64))
+            label = np.arange(len(rows))
             step = max(1, (1 << 20) // len(rows))
-            best = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
             for first in range(0, len(rows), step):
                 own = slice(first, first + step)
                 meet = np.zeros((len(ids[own]), len(ids)), bool)
                 for j in range(groups):
-                    meet |= tags[own, 1, j, None] == tags[None, :, 1, j]
-                meet &= low[own, None] & high & (roots[own, None] != roots)
-                p, q = np.nonzero(meet)
+                    meet |= second[own, j, None] == second[None, :, j]
+                p, q = np.nonzero(np.triu(meet, first + 1))
                 p += first
                 kept = 100 * np.minimum(counts[p], counts[q]) >= similarity * np.maximum(counts[p], counts[q])
-                kept &= ~(tags[p, 0, :place] == tags[q, 0, :place]).any(axis=1)
                 p, q = p[kept], q[kept]
-                alike = (values[p] == values[q]).sum(axis=(1, 2, 3))
-                kept = alike >= least
-                p, q, alike = p[kept], q[kept], alike[kept]
-                if best_only:
-                    order = np.argsort(alike, kind="stable")
-                    p, q, alike = p[order], q[order], alike[order]
-                    for one, other in ((p, q), (q, p)):
-                        better = alike > best[0][one]
-                        # later assignments win, so the most similar partner stays
-                        best[0][one[better]], best[1][one[better]] = alike[better], other[better]
-                elif len(p):
-                    yield _pairs(ids[p], ids[q])
-            if best_only and best[0].any():
-                p = np.flatnonzero(best[0])
-                yield _pairs(ids[p], ids[best[1][p]])
-
+                for at in range(0, len(p), 1 << 16):
+                    a, b = p[at : at + (1 << 16)], q[at : at + (1 << 16)]
+                    alike = (values[a] == values[b]).sum(axis=(1, 2, 3)) >= least
+                    a, b = a[alike], b[alike]
+                    starts = np.flatnonzero(np.diff(a, prepend=-1))
+                    for lo, hi in zip(starts, [*starts[1:], len(a)]):
+                        _join(label, a[lo], b[lo:hi])
+            yield _links(ids, label)
+
+    rows = sets.select("id", "n_shingles", "signature", F.explode("keys").alias("key"))
     return (
-        bucket_rows(sets).repartition("block").sortWithinPartitions("block")
-        .mapInArrow(compare, "a bigint, b bigint").distinct()
+        dealt(rows, "key", "1", BUCKET_PART).select("block", "id", "n_shingles", "signature")
+        .repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint").distinct()
     )
 
 
-def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-
-def full_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, shingles) with the whole shingle set of each document."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def similar_links(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
+    """Component of each set over all links between similar ones, named by its first member."""
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    label, compared = np.arange(len(sets)), np.zeros(len(sets), bool)
+    seen = np.zeros(codes.max() + 1, np.int64)
+    while True:
+        # members of the largest component need no comparison of their own: all others get theirs
+        left = np.flatnonzero(~compared & (label != np.bincount(label).argmax()))
+        if not len(left):
+            return label
+        one = left[0]
+        own = codes[starts[one] : starts[one] + sizes[one]]
+        seen[own] = 1
+        shared = np.add.reduceat(seen[codes], starts)
+        seen[own] = 0
+        compared[one] = True
+        _join(label, one, np.flatnonzero(100 * shared >= similarity * (sizes + sizes[one] - shared)))
+
+
+def confirmed_links(docs: DataFrame, families: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Links (a, b) between the full sets of each family; `docs` has columns id and text."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for rows, data, offsets in text_blocks(batches):
             sets = [shingle_set(data[a:b].tobytes(), hashes).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
-
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        scan, "id bigint, shingles binary"
-    )
+            yield pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(sets, pa.binary())], ["id", "family", "shingles"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _members(batches):
+            sets = [np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]]
+            yield _links(rows["id"].to_numpy(), similar_links(sets, similarity))
 
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                one, other = np.frombuffer(one.as_py(), np.uint64), np.frombuffer(other.as_py(), np.uint64)
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                kept.append(100 * shared >= similarity * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(check, "a bigint, b bigint")
+    texts = docs.join(families, "id").select("id", "family", "text")
+    sets = written(texts.mapInArrow(shingles, "id bigint, family bigint, shingles binary"), "family-sets")
+    return (
+        dealt(sets, "family", "length(shingles) / 8", FAMILY_PART).select("block", "id", "shingles")
+        .repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a bigint, b bigint")
+    )
 
 
 def near_duplicates(
@@ -233,19 +243,10 @@ def near_duplicates(
     )
     classes = written(sets, "distinct-sets")
 
-    likely = written(candidates(classes.withColumn("root", F.col("id")), size, groups, True, similarity), "likely-pairs")
-    # sets without a likely partner share no table with anything similar
-    involved = likely.selectExpr("explode(array(a, b)) as id").distinct()
+    # sets outside every family share no table with anything similar
+    families = written(component_roots(family_links(classes, size, groups, similarity)).toDF("id", "family"), "families")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    shingles = written(
-        full_sets(texts.join(involved, "id", "left_semi"), "id", "text").dropDuplicates(["id", "shingles"]), "full-sets"
-    )
-    links = written(confirmed(likely, shingles, similarity), "links")
-
-    roots = component_roots(links).toDF("id", "root")
-    open_sets = classes.join(involved, "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = candidates(open_sets, size, groups, False, similarity).join(likely, ["a", "b"], "left_anti")
-    roots = component_roots(links.union(confirmed(rest, shingles, similarity))).toDF("id", "root")
+    roots = component_roots(confirmed_links(texts, families, similarity)).toDF("id", "root")
 
     members = classes.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("root"))
     return marked.join(members, "digest", "left").select(

@@ -27,7 +27,6 @@ from seastack.tables import read_table
 
 #: Letters and everything beyond ASCII; no term holds white space, so none spans two chunks.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE = 1_000_000_000
@@ -36,35 +35,36 @@ BLOCK_TERMS = 4096
 #: Bytes of text whose chunks are counted together before they leave the task.
 BLOCK_BYTES = 1 << 25
 
-CHUNKS = "lang string, chunk string, holders bigint, uses array<struct<source:string,n:bigint>>, documents array<bigint>"
+#: Tables of up to this many rows are sent to all tasks; larger ones are joined by key.
+SMALL_ROWS = 1_000_000
 
+CHUNKS = "lang string, chunk string, holders bigint, uses map<int,bigint>, documents array<bigint>"
 
-def _block_counts(lang: str, rows: pa.RecordBatch, numbers: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
-    """Chunk counts of one block of documents (lang, source, text) in one language."""
-    words = pc.ascii_split_whitespace(rows.column(2))
+
+def _block_counts(lang: str, groups: np.ndarray, texts: pa.Array, numbers: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+    """Chunk counts of one block of documents in one language, given their source groups and numbers."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     encoded = words.flatten().dictionary_encode()
-    names = rows.column(1).dictionary_encode()
-    total, sources = len(encoded.dictionary), len(names.dictionary)
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    ends = words.offsets.to_numpy()
+    names, group = np.unique(groups, return_inverse=True)
+    total = len(encoded.dictionary)
+    codes, ends = encoded.indices.to_numpy(), words.offsets.to_numpy()
     found = [np.unique(codes[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
     sizes = [len(chunks) for chunks, _ in found]
-    use = np.concatenate([chunks for chunks, _ in found]) * sources + np.repeat(names.indices.to_numpy(), sizes)
+    use = np.concatenate([chunks for chunks, _ in found]).astype(np.int64) * len(names) + np.repeat(group, sizes)
     order = np.argsort(use, kind="stable")
     use, times = use[order], np.concatenate([times for _, times in found])[order]
     documents = np.repeat(numbers, sizes)[order]
     first = np.flatnonzero(np.diff(use, prepend=-1))
-    source = pa.DictionaryArray.from_arrays(pa.array(use[first] % sources), names.dictionary).cast(pa.string())
-    pairs = pa.StructArray.from_arrays([source, pa.array(np.add.reduceat(times, first))], ["source", "n"])
-    chunk = use // sources
+    chunk = use // len(names)
     holders = np.bincount(chunk, minlength=total)
     rare = holders < least
+    uses = _offsets(np.bincount(chunk[first], minlength=total))
     table = pa.RecordBatch.from_arrays(
         [
             pa.DictionaryArray.from_arrays(pa.array(np.zeros(total, np.int32)), pa.array([lang], pa.string())).cast(pa.string()),
             encoded.dictionary,
             pa.array(holders),
-            pa.ListArray.from_arrays(_offsets(np.bincount(chunk[first], minlength=total)), pairs),
+            pa.MapArray.from_arrays(uses, pa.array(names[use[first] % len(names)]), pa.array(np.add.reduceat(times, first))),
             pa.ListArray.from_arrays(_offsets(np.where(rare, holders, 0)), pa.array(documents[rare[chunk]])),
         ],
         ["lang", "chunk", "holders", "uses", "documents"],
@@ -80,8 +80,9 @@ def _offsets(sizes: np.ndarray) -> pa.Array:
 def chunk_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Rows (lang, chunk, holders, uses, documents), one per block of documents, language and chunk.
 
-    `holders` is the number of the block's documents with the chunk, `uses` its occurrences in each
-    source. `documents` names the holders if they are fewer than `min_documents`.
+    `docs` has columns lang, group and text. `holders` is the number of the block's documents with
+    the chunk in any case, `uses` its occurrences in each source group. `documents` names the
+    holders if they are fewer than `min_documents`.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,39 +90,50 @@ def chunk_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
         for rows, _, _ in text_blocks(batches, size=BLOCK_BYTES):
             numbers = np.arange(row, row + len(rows))
             row += len(rows)
-            for lang in rows.column(0).unique():
-                own = pc.equal(rows.column(0), lang)
-                yield from _block_counts(lang.as_py(), rows.filter(own), numbers[own.to_numpy(zero_copy_only=False)], min_documents)
+            lang, group, text = rows.columns
+            for one in lang.unique():
+                own = pc.equal(lang, one)
+                groups, chosen = group.filter(own).to_numpy(), own.to_numpy(zero_copy_only=False)
+                yield from _block_counts(one.as_py(), groups, text.filter(own), numbers[chosen], min_documents)
+
+    return docs.select("lang", "group", "text").mapInArrow(count, CHUNKS)
 
-    return docs.select("lang", "source", "text").mapInArrow(count, CHUNKS)
+
+def _sent(df: DataFrame) -> DataFrame:
+    """Mark a written table for sending to all tasks if it is small."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(lang, source, term, n): occurrences of the terms that enough documents of the language hold."""
+    """(lang, group, term, n): occurrences of the terms that enough documents of the language hold."""
     counted = written(chunk_counts(docs, min_documents), "chunks")
-    per_lang = counted.groupBy("lang", "chunk").agg(F.sum("holders").alias("holders"))
+    # one shuffle serves both groupings
+    per_lang = counted.select("lang", "chunk", "holders").repartition("chunk").groupBy("lang", "chunk").agg(F.sum("holders").alias("holders"))
     terms = written(
         per_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "holders")).alias("langs"))
-        .select("chunk", "langs", F.explode(F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"))
+        .select("chunk", "langs", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
         .select("chunk", "term", F.inline("langs")),
         "chunk-terms",
     )
     # the holders of a term are at least those of its commonest chunk, and at most those of all its chunks
-    bounds = terms.groupBy("lang", "term").agg(F.max("holders").alias("least"), F.sum("holders").alias("most"))
-    unsure = bounds.where((F.col("least") < min_documents) & (F.col("most") >= min_documents))
-    counted_out = (
-        terms.join(unsure.select("lang", "term"), ["lang", "term"])
-        .join(counted.select("lang", "chunk", "documents"), ["lang", "chunk"])
+    bounds = written(
+        terms.groupBy("lang", "term").agg(F.max("holders").alias("least"), F.sum("holders").alias("most"))
+        .where(F.col("most") >= min_documents),
+        "term-bounds",
+    )
+    chunks = written(terms.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", "least"), "likely-chunks")
+    unsure = written(chunks.where(F.col("least") < min_documents).drop("least"), "unsure-chunks")
+    too_few = (
+        counted.select("lang", "chunk", "documents").join(_sent(unsure), ["lang", "chunk"])
         .select("lang", "term", F.explode("documents").alias("document"))
         .groupBy("lang", "term").agg(F.countDistinct("document").alias("holders"))
-        .where(F.col("holders") >= min_documents)
+        .where(F.col("holders") < min_documents)
     )
-    frequent = bounds.where(F.col("least") >= min_documents).select("lang", "term").union(counted_out.select("lang", "term"))
+    kept = written(chunks.join(too_few, ["lang", "term"], "left_anti").select("lang", "chunk", "term"), "kept-chunks")
     return (
-        counted.select("lang", "chunk", "uses")
-        .join(terms.select("lang", "chunk", "term").join(frequent, ["lang", "term"]), ["lang", "chunk"])
-        .select("lang", "term", F.inline("uses"))
-        .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+        counted.select("lang", "chunk", "uses").join(_sent(kept), ["lang", "chunk"])
+        .select("lang", "term", F.explode("uses").alias("group", "n"))
+        .groupBy("lang", "group", "term").agg(F.sum("n").alias("n"))
     )
 
 
@@ -164,11 +176,19 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     the terms that the source uses more than its language does, `top_terms` of them.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = written(term_counts(docs, min_documents), "terms")
+    numbered = written(
+        docs.select("lang", "source").distinct()
+        .withColumn("group", F.row_number().over(Window.orderBy("lang", "source"))),
+        "sources",
+    )
+    counts = written(
+        term_counts(docs.join(numbered, ["lang", "source"]), min_documents)
+        .join(numbered, ["lang", "group"]).select("lang", "source", "term", "n"),
+        "terms",
+    )
     kept = counts.groupBy("lang").agg(F.countDistinct("term").alias("kept"), F.sum("n").alias("lang_total"))
     groups = (
-        docs.select("lang", "source").distinct()
-        .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+        numbered.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"))
     )
     # one row a language; the result itself has a row for every two sources in it

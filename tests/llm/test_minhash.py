@@ -52,6 +52,7 @@ def test_matches_comparing_everything(documents, monkeypatch):
     want = plain_components(rows)
     assert {tuple(r) for r in M.near_duplicates(documents(rows)).collect()} == want
     monkeypatch.setattr(M, "BUCKET_PART", 5)
+    monkeypatch.setattr(M, "FAMILY_PART", 300)
     got = M.near_duplicates(documents(rows).selectExpr("*", "0 as root", "0 as id")).collect()
     assert len(got) == len(rows) and {tuple(r) for r in got} == want
 
