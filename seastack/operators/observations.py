@@ -88,12 +88,14 @@ def normalise(
     product_doi: str = "10.99999/ins-nrt",
     vertical_axis: str = "depth",
     with_instant: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 14-column output of an observation subset.
 
     `observations` carries raw epoch-second times. `vertical_axis` 'depth'
     reports -elevation as depth, 'elevation' keeps elevation. `with_instant`
-    adds the time as a timestamp in `__instant`, for ordering.
+    adds the time as a timestamp in `__instant`, for ordering; `keep` names
+    input columns to carry along.
     """
     instant = epoch_seconds_to_instant(F.col("time"))
     vertical = (
@@ -120,6 +122,7 @@ def normalise(
         "doi",
         F.lit(doi_link(product_doi)).cast("string").alias("product_doi"),
         *([instant.alias("__instant")] if with_instant else []),
+        *keep,
     )
 
 

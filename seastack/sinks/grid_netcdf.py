@@ -72,17 +72,14 @@ def _attributes(attrs: dict) -> bytes:
     return struct.pack(">ii", NC_ATTRIBUTE, len(attrs)) + b"".join(_attribute(k, v) for k, v in attrs.items())
 
 
-def encode_classic(dims: list[tuple[str, int]], variables: list[dict], global_attrs: dict) -> bytes:
-    """Bytes of a 64-bit-offset classic NetCDF file with fixed-size variables.
+def classic_header(dims: list[tuple[str, int]], variables: list[dict], global_attrs: dict) -> bytes:
+    """Header of a 64-bit-offset classic NetCDF file with fixed-size variables.
 
-    `variables` holds dicts with name, dims (names), nc_type, attrs and data
-    (a numpy array in C order of the variable's shape).
+    `variables` holds dicts with name, dims (names), nc_type, attrs and bytes,
+    the padded size of the data. The data of all variables follows the header
+    in the same order.
     """
     dim_index = {name: i for i, (name, _) in enumerate(dims)}
-    payloads = []
-    for v in variables:
-        raw = np.ascontiguousarray(v["data"], dtype=_NUMPY[v["nc_type"]]).tobytes()
-        payloads.append(raw + _pad(len(raw)))
 
     def header(begins: list[int]) -> bytes:
         out = [b"CDF\x02", struct.pack(">i", 0)]
@@ -90,24 +87,38 @@ def encode_classic(dims: list[tuple[str, int]], variables: list[dict], global_at
             _name(n) + struct.pack(">i", size) for n, size in dims))
         out.append(_attributes(global_attrs))
         body = []
-        for v, payload, begin in zip(variables, payloads, begins):
+        for v, begin in zip(variables, begins):
             body.append(
                 _name(v["name"])
                 + struct.pack(">i", len(v["dims"]))
                 + b"".join(struct.pack(">i", dim_index[d]) for d in v["dims"])
                 + _attributes(v["attrs"])
-                + struct.pack(">ii", v["nc_type"], len(payload))
+                # readers take the size of larger variables from their dimensions
+                + struct.pack(">iI", v["nc_type"], min(v["bytes"], 0xFFFFFFFF))
                 + struct.pack(">q", begin)
             )
         out.append(struct.pack(">ii", NC_VARIABLE, len(variables)) + b"".join(body))
         return b"".join(out)
 
-    size = len(header([0] * len(variables)))
-    begins, offset = [], size
-    for payload in payloads:
+    begins, offset = [], len(header([0] * len(variables)))
+    for v in variables:
         begins.append(offset)
-        offset += len(payload)
-    return header(begins) + b"".join(payloads)
+        offset += v["bytes"]
+    return header(begins)
+
+
+def encode_classic(dims: list[tuple[str, int]], variables: list[dict], global_attrs: dict) -> bytes:
+    """Bytes of a classic NetCDF file.
+
+    `variables` holds dicts with name, dims (names), nc_type, attrs and data
+    (a numpy array in C order of the variable's shape).
+    """
+    payloads = []
+    for v in variables:
+        raw = np.ascontiguousarray(v["data"], dtype=_NUMPY[v["nc_type"]]).tobytes()
+        payloads.append(raw + _pad(len(raw)))
+    sized = [{**v, "bytes": len(payload)} for v, payload in zip(variables, payloads)]
+    return classic_header(dims, sized, global_attrs) + b"".join(payloads)
 
 
 def write_grid_netcdf(

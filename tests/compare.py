@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def _cell(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if isinstance(v, np.ndarray):
         return tuple(_cell(x) for x in v.tolist())
     if isinstance(v, np.generic):
