@@ -10,19 +10,22 @@ than cutting them one by one, every step here works on all of them at once:
    the bounds are unioned into the sorted axis table as marker rows and a
    window per (dataset, axis) finds the neighbouring axis values, so no
    request is ever paired with every axis value;
-4. the cube is joined to the snapped boxes on (dataset_id, latitude band,
-   longitude band): each box is exploded into the coarse bands it overlaps,
-   so a cell is compared only with the boxes that can contain it.
+4. the cube's distinct positions meet the snapped boxes on bands of latitude
+   and longitude, and cells then join the requests of their own position, so
+   no key grows with the length of the archive.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastack.functions.longitudes import longitude_lower, longitude_upper
 from seastack.functions.times import parse_request_time
 from seastack.operators.grid import MEASURES, STANDARD_NAMES
+from seastack.tables import stored
 
 METHODS = ["inside", "strict-inside", "outside", "nearest"]
 
@@ -37,15 +40,19 @@ def clean_requests(requests: DataFrame) -> DataFrame:
 
     method: lower-cased and trimmed, 'inside' when null; `method_ok` flags
     unknown ones. Longitudes: a span of 360 or more is no restriction,
-    otherwise both ends are mapped into [-180, 180) / (-180, 180] and
-    `lon_wrap` marks a range that crosses 180. Times are parsed from text;
-    depth stays a positive depth.
+    otherwise both ends are mapped into [-180, 180) and `lon_wrap` marks a
+    range that crosses 180; its upper end then counts on beyond 180. Times are
+    parsed from text; depth stays a positive depth.
     """
     method = F.coalesce(F.lower(F.trim(F.col("coordinates_selection_method"))), F.lit("inside"))
     lo, hi = F.col("minimum_longitude"), F.col("maximum_longitude")
     full = lo.isNotNull() & hi.isNotNull() & ((hi - lo) >= 360)
     lon_lo = F.when(~full, longitude_lower(lo))
-    lon_hi = F.when(~full, longitude_upper(hi))
+    east = F.when(~full, longitude_lower(hi))
+    wrap = F.coalesce(lon_lo > east, F.lit(False))
+    lon_hi = F.when(wrap, east + 360).otherwise(east)
+    start, end = (parse_request_time(F.col(c)) for c in ("start_datetime", "end_datetime"))
+    unreadable = (F.col("start_datetime").isNotNull() & start.isNull()) | (F.col("end_datetime").isNotNull() & end.isNull())
     return requests.select(
         "request_id",
         "dataset_id",
@@ -55,28 +62,29 @@ def clean_requests(requests: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.trim(F.col("vertical_axis"))), F.lit("depth")).alias("vertical_axis"),
         lon_lo.alias("lon_lo"),
         lon_hi.alias("lon_hi"),
-        (lon_lo.isNotNull() & lon_hi.isNotNull() & (lon_lo > lon_hi)).alias("lon_wrap"),
+        wrap.alias("lon_wrap"),
         F.col("minimum_latitude").alias("lat_lo"),
         F.col("maximum_latitude").alias("lat_hi"),
         F.col("minimum_depth").alias("depth_lo"),
         F.col("maximum_depth").alias("depth_hi"),
-        (F.unix_micros(parse_request_time(F.col("start_datetime"))) / F.lit(1e6)).alias("time_lo"),
-        (F.unix_micros(parse_request_time(F.col("end_datetime"))) / F.lit(1e6)).alias("time_hi"),
+        (F.unix_micros(start) / F.lit(1e6)).alias("time_lo"),
+        (F.unix_micros(end) / F.lit(1e6)).alias("time_hi"),
+        unreadable.alias("unreadable_time"),
     )
 
 
 def axis_table(grid: DataFrame) -> DataFrame:
     """(dataset_id, axis, v): the distinct values of each axis, depth positive,
     time in epoch seconds. Axis-sized, not cell-sized."""
-    stacked = F.explode(
-        F.array(
-            F.struct(F.lit("longitude").alias("axis"), F.col("longitude").cast("double").alias("v")),
-            F.struct(F.lit("latitude").alias("axis"), F.col("latitude").cast("double").alias("v")),
-            F.struct(F.lit("depth").alias("axis"), (-F.col("elevation").cast("double")).alias("v")),
-            F.struct(F.lit("time").alias("axis"), (F.unix_micros("time") / F.lit(1e6)).alias("v")),
-        )
-    )
-    return grid.select("dataset_id", stacked.alias("a")).select("dataset_id", "a.axis", "a.v").distinct()
+    values = {
+        "longitude": F.col("longitude").cast("double"),
+        "latitude": F.col("latitude").cast("double"),
+        "depth": -F.col("elevation").cast("double"),
+        "time": F.unix_micros("time") / F.lit(1e6),
+    }
+    # one narrow aggregate per axis reads a single column and keeps few rows
+    tables = [grid.select("dataset_id", F.lit(axis).alias("axis"), v.alias("v")).distinct() for axis, v in values.items()]
+    return reduce(DataFrame.union, tables)
 
 
 def extents(axes: DataFrame) -> DataFrame:
@@ -173,7 +181,8 @@ def snap_bounds(bounds: DataFrame, axes: DataFrame) -> DataFrame:
     bound beyond the axis stays), nearest moves each to its closest value (a
     tie going to the larger); equal bounds pick the one nearest value; an
     empty selection falls back to the value nearest the lower bound (the
-    upper one when there is no lower), except under strict-inside.
+    upper one when there is no lower), except under strict-inside. `one_end`
+    marks bounds that are half of a range, which never fall back.
     """
     markers = bounds.select(
         "request_id", "dataset_id", "axis",
@@ -190,13 +199,14 @@ def snap_bounds(bounds: DataFrame, axes: DataFrame) -> DataFrame:
         "__is_value", F.col("which").isNull().cast("int")
     ).withColumn("__v", F.when(F.col("which").isNull(), F.col("x")))
     part = Window.partitionBy("dataset_id", "axis")
-    # Values equal to a bound sort before it for `prev`, after it for `next`.
+    # Values equal to a bound sort before it either way.
+    # Both look back, which a window does in one pass; looking ahead is quadratic.
     prev_w = part.orderBy(F.col("x"), F.col("__is_value").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    next_w = part.orderBy(F.col("x"), F.col("__is_value")).rowsBetween(0, Window.unboundedFollowing)
+    next_w = part.orderBy(F.col("x").desc(), F.col("__is_value").desc()).rowsBetween(Window.unboundedPreceding, 0)
     found = rows.select(
         "request_id", "dataset_id", "axis", "which", "x",
         F.last("__v", ignorenulls=True).over(prev_w).alias("prev"),
-        F.first("__v", ignorenulls=True).over(next_w).alias("next"),
+        F.last("__v", ignorenulls=True).over(next_w).alias("next"),
     ).where(F.col("which").isNotNull())
     near = F.when(F.col("prev").isNull(), F.col("next")).when(F.col("next").isNull(), F.col("prev")).when(
         (F.col("x") - F.col("prev")) < (F.col("next") - F.col("x")), F.col("prev")
@@ -234,6 +244,7 @@ def snap_bounds(bounds: DataFrame, axes: DataFrame) -> DataFrame:
         s_lo.isNull() | (first_in >= s_lo)
     )
     anchor = F.when(lo.isNotNull(), F.col("lo_near")).otherwise(F.col("hi_near"))
+    nonempty = nonempty | F.col("one_end")
     fallback = ~nonempty & (method != "strict-inside")
     return j.select(
         "request_id", "dataset_id", "axis",
@@ -251,43 +262,45 @@ def _bands(lo: Column, hi: Column, lowest: float, highest: float) -> Column:
     )
 
 
+def inside_longitudes(lon: Column) -> Column:
+    """Whether a longitude lies in a box; a box that wraps sees it from its own lower end."""
+    seen = F.when(F.col("lon_wrap") & (lon < F.col("lon_lo")), lon + 360).otherwise(lon)
+    return F.coalesce(seen >= F.col("lon_lo"), F.lit(True)) & F.coalesce(seen <= F.col("lon_hi"), F.lit(True))
+
+
 def cut(grid: DataFrame, boxes: DataFrame) -> DataFrame:
     """Cells of `grid` inside each box, one row per (request, cell).
 
     `boxes` has request_id, dataset_id and lo/hi per axis (None is open);
-    longitude boxes may wrap (`lon_wrap`). The join key is (dataset_id,
-    latitude band, longitude band), so a cell meets only the boxes whose
-    bands cover it; the exact bounds are then checked on those pairs.
+    longitude boxes may wrap (`lon_wrap`). Boxes meet the distinct positions of
+    their bands; cells then join by position and are checked for depth and time.
     """
     lon_bands = F.when(
         F.col("lon_wrap"),
-        F.concat(_bands(F.col("lon_lo"), F.lit(180.0), -180, 180), _bands(F.lit(-180.0), F.col("lon_hi"), -180, 180)),
+        F.concat(_bands(F.col("lon_lo"), F.lit(180.0), -180, 180), _bands(F.lit(-180.0), F.least(F.col("lon_hi") - 360, F.lit(180.0)), -180, 180)),
     ).otherwise(_bands(F.col("lon_lo"), F.col("lon_hi"), -180, 180))
     keyed_boxes = boxes.select(
         "*",
         F.explode(_bands(F.col("lat_lo"), F.col("lat_hi"), -90, 90)).alias("__lat_band"),
     ).select("*", F.explode(F.array_distinct(lon_bands)).alias("__lon_band"))
-    cells = grid.select(
+    places = grid.select("dataset_id", "latitude", "longitude").distinct().select(
         "*",
         F.floor(F.col("latitude") / F.lit(BAND_DEGREES)).cast("int").alias("__lat_band"),
         F.floor(F.col("longitude") / F.lit(BAND_DEGREES)).cast("int").alias("__lon_band"),
     )
-    j = cells.join(keyed_boxes, ["dataset_id", "__lat_band", "__lon_band"])
-    lat = F.col("latitude").cast("double")
-    lon = F.col("longitude").cast("double")
-    depth = -F.col("elevation").cast("double")
-    t = F.unix_micros("time") / F.lit(1e6)
 
     def within(v, lo, hi):
         return (F.col(lo).isNull() | (v >= F.col(lo))) & (F.col(hi).isNull() | (v <= F.col(hi)))
 
-    lon_ok = F.when(F.col("lon_wrap"), (lon >= F.col("lon_lo")) | (lon <= F.col("lon_hi"))).otherwise(
-        within(lon, "lon_lo", "lon_hi")
+    held = (
+        places.join(keyed_boxes, ["dataset_id", "__lat_band", "__lon_band"])
+        .where(inside_longitudes(F.col("longitude").cast("double")) & within(F.col("latitude").cast("double"), "lat_lo", "lat_hi"))
+        .drop("__lat_band", "__lon_band")
+    )
+    depth, time = -F.col("elevation").cast("double"), F.unix_micros("time") / F.lit(1e6)
+    return grid.join(held, ["dataset_id", "latitude", "longitude"]).where(
+        within(depth, "depth_lo", "depth_hi") & within(time, "time_lo", "time_hi")
     )
-    return j.where(
-        lon_ok & within(lat, "lat_lo", "lat_hi") & within(depth, "depth_lo", "depth_hi")
-        & within(t, "time_lo", "time_hi")
-    ).drop("__lat_band", "__lon_band")
 
 
 def variable_mask(variables: Column, name: str) -> Column:
@@ -298,6 +311,22 @@ def variable_mask(variables: Column, name: str) -> Column:
     return (F.size(wanted) == 0) | F.array_contains(wanted, name.lower()) | F.array_contains(wanted, std.lower())
 
 
+def known_variable(name: Column) -> Column:
+    """Whether a requested name is the short or standard name of a cube's variable, in any case."""
+    return F.lower(name).isin([n.lower() for m in MEASURES for n in (m, STANDARD_NAMES[m])])
+
+
+def time_errors(requests: DataFrame, ext: DataFrame) -> DataFrame:
+    """(request_id, __why) of requests whose period can't be read, or can't be selected."""
+    spans = ext.where(F.col("axis") == "time").select("dataset_id", "mn", "mx")
+    status = _status(F.col("time_lo"), F.col("time_hi"), F.col("mn"), F.col("mx"))
+    why = (
+        F.when(F.col("unreadable_time"), F.lit("time unreadable"))
+        .when(status.isin("invalid", "disjoint") | ((status == "partial") & (F.col("method") == "strict-inside")), F.concat(F.lit("time "), status))
+    )
+    return requests.join(spans, "dataset_id").select("request_id", why.alias("__why")).where("__why is not null")
+
+
 def request_boxes(axes: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The box of axis values that each valid request selects, from the axis table alone.
 
@@ -305,12 +334,19 @@ def request_boxes(axes: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     (null is open); report has one row per request with its status: 'ok', or
     the reason it is not cut.
     """
-    ext = extents(axes)
-    clean = clean_requests(requests)
+    axes = stored(axes, "axes")
+    ext = stored(extents(axes), "extents")
+    clean = stored(clean_requests(requests), "requests")
     known = clean.join(ext.select("dataset_id").distinct(), "dataset_id", "left_semi")
     checks = validation(bound_status(requests.join(known.select("request_id"), "request_id", "left_semi"), ext), requests)
-    errors = checks.where(F.col("level") == "error").groupBy("request_id").agg(
-        F.concat_ws("; ", F.collect_list(F.concat_ws(" ", "axis", "status"))).alias("__why")
+    unknown = F.filter("variables", lambda v: ~known_variable(v))
+    variables = known.where(F.size(unknown) > 0).select("request_id", F.concat(F.lit("unknown variables "), F.array_join(unknown, ", ")).alias("__why"))
+    bounds_off = checks.where(F.col("level") == "error").select("request_id", F.concat_ws(" ", "axis", "status").alias("__why"))
+    errors = stored(
+        bounds_off.union(time_errors(known, ext)).union(variables).groupBy("request_id").agg(
+            F.concat_ws("; ", F.sort_array(F.collect_list("__why"))).alias("__why")
+        ),
+        "request-errors",
     )
     usable = known.where(F.col("method_ok")).join(errors, "request_id", "left_anti")
     stacked = F.explode(
@@ -324,30 +360,46 @@ def request_boxes(axes: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     bounds = usable.select("request_id", "dataset_id", "method", stacked.alias("b")).select(
         "request_id", "dataset_id", "method", "b.axis", "b.lo", "b.hi"
     ).where(F.col("lo").isNotNull() | F.col("hi").isNotNull())
-    # A wrapped longitude range is snapped as two one-sided bounds.
+    # The lower end of a wrapped range is snapped on the stored longitudes, the upper one on
+    # those that run on beyond 180.
     wrap = usable.select("request_id", "lon_wrap")
+    halves = F.col("lon_wrap") & (F.col("axis") == "longitude")
+    pieces = F.when(
+        halves,
+        F.array(
+            F.struct(F.lit("longitude").alias("axis"), F.col("lo").alias("lo"), F.lit(None).cast("double").alias("hi")),
+            F.struct(F.lit("beyond").alias("axis"), F.lit(None).cast("double").alias("lo"), F.col("hi").alias("hi")),
+        ),
+    ).otherwise(F.array(F.struct("axis", "lo", "hi")))
+    beyond = axes.where(F.col("axis") == "longitude").select(
+        "dataset_id", F.lit("beyond").alias("axis"), F.explode(F.array(F.col("v"), F.col("v") + 360)).alias("v")
+    )
     snapped = snap_bounds(
-        bounds.join(wrap, "request_id").where(~((F.col("axis") == "longitude") & F.col("lon_wrap"))).drop("lon_wrap"),
-        axes,
+        bounds.join(wrap, "request_id")
+        .select("request_id", "dataset_id", "method", halves.alias("one_end"), F.explode(pieces).alias("b"))
+        .select("request_id", "dataset_id", "method", "one_end", "b.*"),
+        axes.union(beyond),
     )
-    wide = snapped.groupBy("request_id", "dataset_id").pivot("axis", GRID_AXES).agg(
+    wide = snapped.groupBy("request_id", "dataset_id").pivot("axis", [*GRID_AXES, "beyond"]).agg(
         F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("empty").alias("empty")
     )
     boxes = usable.select(
         "request_id", "dataset_id", "variables", "vertical_axis", "lon_wrap",
-        F.col("lon_lo").alias("__wlo"), F.col("lon_hi").alias("__whi"),
     ).join(wide, ["request_id", "dataset_id"], "left")
     empty = F.lit(False)
     for a in GRID_AXES:
         empty = empty | F.coalesce(F.col(f"{a}_empty"), F.lit(False))
     boxes = boxes.select(
         "request_id", "dataset_id", "variables", "vertical_axis", "lon_wrap",
-        F.when(F.col("lon_wrap"), F.col("__wlo")).otherwise(F.col("longitude_lo")).alias("lon_lo"),
-        F.when(F.col("lon_wrap"), F.col("__whi")).otherwise(F.col("longitude_hi")).alias("lon_hi"),
+        F.col("longitude_lo").alias("lon_lo"),
+        # the next value may be the lower end again, one turn on: the range is then open to it
+        F.when(~F.col("lon_wrap"), F.col("longitude_hi"))
+        .otherwise(F.least(F.col("beyond_hi"), F.col("longitude_lo") + 359.999999)).alias("lon_hi"),
         F.col("latitude_lo").alias("lat_lo"), F.col("latitude_hi").alias("lat_hi"),
         "depth_lo", "depth_hi", "time_lo", "time_hi",
         empty.alias("empty"),
     )
+    boxes = stored(boxes, "boxes")
     report = clean.select("request_id", "dataset_id", "method", "method_ok").join(
         ext.select("dataset_id").distinct().withColumn("__known", F.lit(True)), "dataset_id", "left"
     ).join(errors, "request_id", "left").join(
@@ -367,14 +419,11 @@ def request_boxes(axes: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
 
 def count_cells(axes: DataFrame, boxes: DataFrame) -> DataFrame:
     """(request_id, dataset_id, cells): the product of the axis values inside each box."""
-    v, wrapped = F.col("v"), (F.col("axis") == "longitude") & F.col("lon_wrap")
-    ends = {"longitude": "lon", "latitude": "lat", "depth": "depth", "time": "time"}
-    lo, hi = (
-        F.coalesce(*(F.when(F.col("axis") == axis, F.col(f"{name}_{end}")) for axis, name in ends.items()))
-        for end in ("lo", "hi")
-    )
-    above, below = F.coalesce(v >= lo, F.lit(True)), F.coalesce(v <= hi, F.lit(True))
-    inside = F.when(wrapped, above | below).otherwise(above & below)
+    v, inside = F.col("v"), inside_longitudes(F.col("v"))
+    for axis, name in {"latitude": "lat", "depth": "depth", "time": "time"}.items():
+        low, high = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        held = F.coalesce(v >= low, F.lit(True)) & F.coalesce(v <= high, F.lit(True))
+        inside = F.when(F.col("axis") == axis, held).otherwise(inside)
     per_axis = boxes.join(axes, "dataset_id").groupBy("request_id", "dataset_id", "axis").agg(F.count_if(inside).alias("n"))
     return per_axis.groupBy("request_id", "dataset_id").agg(F.product("n").cast("long").alias("cells"))
 
