@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastack.llm.blocks import mix, text_blocks
+from seastack.llm.tables import hash_share
 from seastack.llm.toxicity import tokens
 from seastack.tables import read_table
 
@@ -295,7 +296,8 @@ def licence_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id"
 
 def ordinary_paragraphs(docs: DataFrame) -> list[str]:
     """A bounded sample of paragraphs to train the unknown class on."""
-    texts = docs.where("length(text) between 1 and 10000").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(TRAINING_DOCS)
+    few = docs.where(hash_share("doc_id", TRAINING_DOCS, docs.count()))
+    texts = few.where("length(text) between 1 and 10000").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(TRAINING_DOCS)
     return [line for row in texts.collect() for line in row.text.split("\n")][:TRAINING_PARAGRAPHS]
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seastack.llm.blocks import mix, text_blocks
 from seastack.llm.components import component_roots
-from seastack.llm.tables import written
+from seastack.llm.tables import sent_if_small, written
 from seastack.tables import read_table
 
 #: Documents link from this many hundredths of shared shingles on.
@@ -103,12 +103,13 @@ def dealt(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
 
     Keys of more than `limit` weight are dealt to parts, and each two parts form a block.
     """
-    sizes = (
+    sizes = written(
         rows.groupBy(key).agg(F.count("*").alias("members"), F.expr(f"ceil(sum({weight}) / {limit})").alias("parts"))
-        .where("members > 1").select(key, "parts")
+        .where("members > 1").select(key, "parts"),
+        "block-sizes",
     )
     return (
-        rows.join(sizes, key)
+        rows.join(sent_if_small(sizes), key)
         .withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
         .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
         .withColumn("block", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
@@ -218,7 +219,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, similarity: int = SIMI
             sets = [np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]]
             yield _links(rows["id"].to_numpy(), similar_links(sets, similarity))
 
-    texts = docs.join(families, "id").select("id", "family", "text")
+    texts = docs.join(sent_if_small(families), "id").select("id", "family", "text")
     sets = written(texts.mapInArrow(shingles, "id bigint, family bigint, shingles binary"), "family-sets")
     return (
         dealt(sets, "family", "length(shingles) / 8", FAMILY_PART).select("block", "id", "shingles")

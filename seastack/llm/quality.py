@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seastack.llm.blocks import text_blocks
 from seastack.llm.logistic import fit_dense
-from seastack.llm.tables import written
+from seastack.llm.tables import hash_share, written
 from seastack.tables import read_table
 
 #: The classifier is fitted on at most this many labelled rows, those with the lowest hashes.
@@ -90,6 +90,7 @@ def fit_evidence(features: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
     Without any label the evidence is neutral for every text.
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("double"))
+    known = known.where(hash_share("doc_id", rows, known.count()))
     sample = features.join(known, "doc_id").select("features", "quality", F.xxhash64("doc_id").alias("o"))
     taken = sample.orderBy("o", "features").limit(rows).collect()
     if not taken:

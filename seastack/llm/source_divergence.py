@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastack.llm.blocks import text_blocks
-from seastack.llm.tables import written
+from seastack.llm.tables import sent_if_small, written
 from seastack.tables import read_table
 
 #: Letters and everything beyond ASCII; no term holds white space, so none spans two chunks.
@@ -35,9 +35,6 @@ BLOCK_TERMS = 4096
 #: Bytes of text whose chunks are counted together before they leave the task.
 BLOCK_BYTES = 1 << 25
 
-#: Tables of up to this many rows are sent to all tasks; larger ones are joined by key.
-SMALL_ROWS = 1_000_000
-
 CHUNKS = "lang string, chunk string, holders bigint, uses map<int,bigint>, documents array<bigint>"
 
 
@@ -99,11 +96,6 @@ def chunk_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFra
     return docs.select("lang", "group", "text").mapInArrow(count, CHUNKS)
 
 
-def _sent(df: DataFrame) -> DataFrame:
-    """Mark a written table for sending to all tasks if it is small."""
-    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
-
-
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, group, term, n): occurrences of the terms that enough documents of the language hold."""
     counted = written(chunk_counts(docs, min_documents), "chunks")
@@ -124,14 +116,14 @@ def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFram
     chunks = written(terms.join(bounds, ["lang", "term"]).select("lang", "chunk", "term", "least"), "likely-chunks")
     unsure = written(chunks.where(F.col("least") < min_documents).drop("least"), "unsure-chunks")
     too_few = (
-        counted.select("lang", "chunk", "documents").join(_sent(unsure), ["lang", "chunk"])
+        counted.select("lang", "chunk", "documents").join(sent_if_small(unsure), ["lang", "chunk"])
         .select("lang", "term", F.explode("documents").alias("document"))
         .groupBy("lang", "term").agg(F.countDistinct("document").alias("holders"))
         .where(F.col("holders") < min_documents)
     )
     kept = written(chunks.join(too_few, ["lang", "term"], "left_anti").select("lang", "chunk", "term"), "kept-chunks")
     return (
-        counted.select("lang", "chunk", "uses").join(_sent(kept), ["lang", "chunk"])
+        counted.select("lang", "chunk", "uses").join(sent_if_small(kept), ["lang", "chunk"])
         .select("lang", "term", F.explode("uses").alias("group", "n"))
         .groupBy("lang", "group", "term").agg(F.sum("n").alias("n"))
     )
