@@ -8,13 +8,11 @@ table of counters, and the rest are grouped by hashes. See `repeats` for why no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastack.llm.repeats import Repeats, byte_tokens, keyed_texts, merged_spans, repeated_spans, with_spans
+from seastack.llm.repeats import Repeats, byte_tokens, cut_texts, keyed_texts, merged_spans, repeated_spans
 from seastack.tables import read_table
 
 LENGTH = 400
@@ -33,25 +31,22 @@ def without_repeated_bytes(
     keyed = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     spans = repeated_spans(keyed_texts(keyed), kind)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, removed = [], []
-            for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
-                data, runs = text.as_py(), merged_spans(found)
-                edges = [0, *(edge for run in runs for edge in run), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append((len(data), len(runs)))
-            sizes, runs = zip(*removed) if removed else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_spans", "kept"],
-            )
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        kept, sizes, counts = [], [], []
+        for text, found in zip(block.column(1).cast(pa.binary()), block.column(2).to_pylist()):
+            data, runs = text.as_py(), merged_spans(found)
+            edges = [0, *(edge for run in runs for edge in run), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            sizes.append(len(data))
+            counts.append(len(runs))
+        return pa.RecordBatch.from_arrays(
+            [block.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "n_spans", "kept"],
+        )
 
     text = F.coalesce("text", F.lit(""))
     rows = keyed.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    return with_spans(rows, spans).select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_spans bigint, kept binary"
-    )
+    return cut_texts(rows, spans, cut, "doc_id bigint, n_bytes bigint, n_spans bigint, kept binary")
 
 
 def document_byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

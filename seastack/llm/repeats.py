@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,12 +110,15 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _candidates(rows: DataFrame, kind: Repeats, repeated: RepeatedKeys) -> DataFrame:
+def _shared(rows: DataFrame, repeated: RepeatedKeys) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(repeated.packed())
+
+
+def _candidates(rows: DataFrame, kind: Repeats, repeated: Broadcast) -> DataFrame:
     """Groups of windows whose core may be repeated."""
-    shared = rows.sparkSession.sparkContext.broadcast(repeated.packed())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = RepeatedKeys.unpacked(shared.value)
+        known = RepeatedKeys.unpacked(repeated.value)
         for block, data, offsets in text_blocks(batches):
             text, first, last, _, core, stretch = kind.groups(kind.tokens(data, offsets))
             kept = known.possible(core)
@@ -145,25 +149,41 @@ def _count(rows: DataFrame, columns: list[str], weight: int = 1) -> RepeatedKeys
     return count_keys(rows.select(*columns), keys, depth=2)
 
 
-def _where_possible(rows: DataFrame, known: RepeatedKeys, columns: list[str], wanted: bool = True) -> DataFrame:
-    """The rows whose key may be repeated, or the others, picked before anything is shuffled."""
-    shared = rows.sparkSession.sparkContext.broadcast(known.packed())
+def _where_possible(rows: DataFrame, known: Broadcast, columns: list[str]) -> DataFrame:
+    """The rows whose key may be repeated, picked before anything is shuffled."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = RepeatedKeys.unpacked(shared.value)
+        counted = RepeatedKeys.unpacked(known.value)
         for batch in batches:
-            yield batch.filter(pa.array(counted.possible(_keys(batch, columns)) == wanted))
+            yield batch.filter(pa.array(counted.possible(_keys(batch, columns))))
 
     return rows.mapInArrow(scan, rows.schema)
 
 
-def with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add `spans` to the rows by row_key; only texts that can have any are shuffled."""
+def cut_texts(rows: DataFrame, spans: DataFrame, cut: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply `cut` to blocks of (doc_id, text, spans), with the spans found by row_key.
+
+    Only texts that can have spans are shuffled. The others are picked and cut in one step, so that
+    no task needs two Python workers.
+    """
     spans = written(spans, "spans")
-    present = _count(spans, ["row_key"], weight=2)
-    found = _where_possible(rows, present, ["row_key"]).join(spans, "row_key", "left").select(*rows.columns, "spans")
-    clean = _where_possible(rows, present, ["row_key"], wanted=False)
-    return found.union(clean.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
+    present = _shared(rows, _count(spans, ["row_key"], weight=2))
+
+    def cut_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, _ in text_blocks(batches):
+            yield cut(block)
+
+    def cut_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = RepeatedKeys.unpacked(present.value)
+        for block, _, _ in text_blocks(batches):
+            clean = block.filter(pa.array(~counted.possible(_keys(block, ["row_key"]))))
+            if clean.num_rows:
+                nothing = pa.nulls(clean.num_rows)
+                yield cut(pa.RecordBatch.from_arrays([clean.column(0), clean.column(1), nothing], ["doc_id", "text", "spans"]))
+
+    rows = rows.select("doc_id", "text", "row_key")
+    found = _where_possible(rows, present, ["row_key"]).join(spans, "row_key", "left").select("doc_id", "text", "spans")
+    return found.mapInArrow(cut_found, schema).union(rows.mapInArrow(cut_clean, schema))
 
 
 def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFrame:
@@ -188,7 +208,8 @@ def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFr
                 ["row_key", "first", "core", "id", "alone"],
             )
 
-    texts = _where_possible(rows, _count(groups, ["row_key"], weight=2), ["row_key"]).join(asked, "row_key")
+    present = _shared(rows, _count(groups, ["row_key"], weight=2))
+    texts = _where_possible(rows, present, ["row_key"]).join(asked, "row_key")
     return texts.mapInArrow(scan, "row_key bigint, first int, core bigint, id bigint, alone boolean")
 
 
@@ -205,7 +226,9 @@ def repeated_spans(rows: DataFrame, kind: Repeats) -> DataFrame:
         for _, data, offsets in text_blocks(batches):
             yield kind.groups(kind.tokens(data, offsets))[4]
 
-    groups = written(_candidates(rows, kind, count_keys(rows, cores, kind.depth)), "window-groups")
+    repeated = _shared(rows, count_keys(rows, cores, kind.depth))
+    groups = written(_candidates(rows, kind, repeated), "window-groups")
+    repeated.unpersist()
     stretches = written(
         groups.groupBy("core", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "first", "last")).alias("one")),
         "stretches",
@@ -215,7 +238,7 @@ def repeated_spans(rows: DataFrame, kind: Repeats) -> DataFrame:
     asked = stretches.join(mixed.select("core"), "core", "left_semi").select("one.*", "core", (F.col("n") == 1).alias("alone"))
     asked = written(asked, "mixed-stretches")
     windows = written(_single_windows(rows, asked, kind), "windows")
-    windows = _where_possible(windows, _count(windows, ["core", "id"]), ["core", "id"])
+    windows = _where_possible(windows, _shared(windows, _count(windows, ["core", "id"])), ["core", "id"])
     again = windows.groupBy("core", "id").agg(F.count("*").alias("n")).where("n > 1").select("core", "id")
     single = windows.where("alone").join(again, ["core", "id"], "left_semi")
     spans = whole.select("row_key", "first", (F.col("last") + kind.window).alias("stop")).union(

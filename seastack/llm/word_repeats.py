@@ -8,13 +8,11 @@ neighbouring windows are counted and grouped together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastack.llm.repeats import Repeats, keyed_texts, merged_spans, repeated_spans, with_spans, word_tokens
+from seastack.llm.repeats import Repeats, cut_texts, keyed_texts, merged_spans, repeated_spans, word_tokens
 from seastack.tables import read_table
 
 WORDS = 35
@@ -33,26 +31,23 @@ def without_repeated_words(
     keyed = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     spans = repeated_spans(keyed_texts(keyed), kind)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, sizes, removed = [], [], []
-            for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
-                parts = text.as_py().split()
-                sizes.append(len(parts))
-                for first, stop in reversed(merged_spans(found)):
-                    del parts[first:stop]
-                removed.append(sizes[-1] - len(parts))
-                kept.append(b" ".join(parts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"],
-            )
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        kept, sizes, removed = [], [], []
+        for text, found in zip(block.column(1).cast(pa.binary()), block.column(2).to_pylist()):
+            parts = text.as_py().split()
+            sizes.append(len(parts))
+            for first, stop in reversed(merged_spans(found)):
+                del parts[first:stop]
+            removed.append(sizes[-1] - len(parts))
+            kept.append(b" ".join(parts))
+        return pa.RecordBatch.from_arrays(
+            [block.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+            ["doc_id", "n_words", "n_removed", "kept"],
+        )
 
     text = F.coalesce("text", F.lit(""))
     rows = keyed.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
-    return with_spans(rows, spans).select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string"
-    )
+    return cut_texts(rows, spans, cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def document_word_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
