@@ -32,6 +32,9 @@ from seastack.llm.blocks import mix, text_blocks
 from seastack.llm.bucket_sketch import RepeatedKeys, count_keys
 from seastack.llm.tables import written
 
+#: Positions whose identifiers are held at once, so that memory doesn't grow with long texts.
+PIECE_TOKENS = 1 << 18
+
 #: (identifiers, tokens each covers, offsets of the texts in tokens) of a block of texts.
 Tokens = tuple[np.ndarray, int, np.ndarray]
 
@@ -39,7 +42,7 @@ Tokens = tuple[np.ndarray, int, np.ndarray]
 def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     """Eight bytes from each position on."""
     padded = np.append(data, np.zeros(8, np.uint8))
-    return np.ndarray((len(data) + 1,), "<u8", padded.data, strides=(1,)).copy(), 8, offsets
+    return np.ndarray((len(data) + 1,), "<u8", padded.data, strides=(1,)), 8, offsets
 
 
 def word_tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
@@ -68,14 +71,34 @@ class Repeats:
             have += step
         return ids
 
-    def groups(self, tokens: Tokens) -> tuple[np.ndarray, ...]:
-        """(text, first window, last window, anchor, core, stretch) of the windows that share an anchor."""
+    def groups(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+        """(text, first window, last window, core, stretch) of the windows that share an anchor.
+
+        Long texts are worked on in pieces. A group that a piece ends is cut in two, which costs a
+        comparison of single windows but changes no result.
+        """
         ids, have, offsets = tokens
         n = int(offsets[-1])
         room = np.maximum(np.diff(offsets) - self.window + 1, 0)
         if not room.any():
-            return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
-        ids = np.append(ids[:n], np.zeros(2 * self.window, np.uint64))
+            return
+        inside = np.zeros(n + 1, np.int8)
+        np.add.at(inside, offsets[:-1], (room > 0).astype(np.int8))
+        np.add.at(inside, offsets[:-1] + room, -(room > 0).astype(np.int8))
+        inside = np.cumsum(inside, dtype=np.int8) > 0
+        starts = np.zeros(n + 1, bool)
+        starts[offsets] = True
+        for begin in range(0, n, PIECE_TOKENS):
+            end = min(n, begin + PIECE_TOKENS)
+            known = ids[begin : min(n, end + self.window)]
+            first, last, core, stretch = self._piece(known, have, inside[begin:end], starts[begin:end])
+            text = np.searchsorted(offsets, first + begin, side="right") - 1
+            yield text, first + begin - offsets[text], last + begin - offsets[text], core, stretch
+
+    def _piece(self, ids: np.ndarray, have: int, inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The groups among the windows marked `inside`; `ids` reaches one window further."""
+        n = len(inside)
+        ids = np.append(ids, np.zeros(2 * self.window, np.uint64))
         order = mix(self.widen(ids, have, max(have, 2)), np.uint64(1))
         lowest = (order & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(order), dtype=np.uint64)
         covered = 1
@@ -84,26 +107,26 @@ class Repeats:
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
         anchor = (lowest[:n] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        inside = np.zeros(n + 1, np.int64)
-        np.add.at(inside, offsets[:-1], room > 0)
-        np.add.at(inside, offsets[:-1] + room, -(room > 0).astype(np.int64))
-        inside = np.cumsum(inside[:n]) > 0
         new = np.ones(n + 1, bool)
-        new[1:n] = anchor[1:] != anchor[:-1]
-        new[offsets] = True
+        new[1:n] = (anchor[1:] != anchor[:-1]) | starts[1:]
         first = np.flatnonzero(new[:n] & inside)
         last = np.flatnonzero(inside & (new[1:] | np.append(~inside[1:], True)))
         anchor = anchor[first]
         core = self.widen(ids, have, self.window - self.spacing + 1)[anchor]
         whole = self.widen(ids, have, self.window)
         shape = ((anchor - first) * self.window + (last - first)).astype(np.uint64)
-        stretch = mix(mix(whole[first], whole[last]), shape)
-        text = np.searchsorted(offsets, first, side="right") - 1
-        return text, first - offsets[text], last - offsets[text], anchor, core, stretch
+        return first, last, core, mix(mix(whole[first], whole[last]), shape)
 
     def window_ids(self, tokens: Tokens) -> np.ndarray:
+        """The identifier of the window at each position, made piece by piece."""
         ids, have, offsets = tokens
-        return self.widen(np.append(ids[: int(offsets[-1])], np.zeros(self.window, np.uint64)), have, self.window)
+        n = int(offsets[-1])
+        out = np.empty(n, np.uint64)
+        for begin in range(0, n, PIECE_TOKENS):
+            end = min(n, begin + PIECE_TOKENS)
+            known = np.append(ids[begin : min(n, end + self.window)], np.zeros(self.window, np.uint64))
+            out[begin:end] = self.widen(known, have, self.window)[: end - begin]
+        return out
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -120,14 +143,14 @@ def _candidates(rows: DataFrame, kind: Repeats, repeated: Broadcast) -> DataFram
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = RepeatedKeys.unpacked(repeated.value)
         for block, data, offsets in text_blocks(batches):
-            text, first, last, _, core, stretch = kind.groups(kind.tokens(data, offsets))
-            kept = known.possible(core)
-            if kept.any():
-                keys = block.column(0).take(pa.array(text[kept]))
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(first[kept].astype(np.int32)), pa.array(last[kept].astype(np.int32)), _signed(core[kept]), _signed(stretch[kept])],
-                    ["row_key", "first", "last", "core", "stretch"],
-                )
+            for text, first, last, core, stretch in kind.groups(kind.tokens(data, offsets)):
+                kept = known.possible(core)
+                if kept.any():
+                    keys = block.column(0).take(pa.array(text[kept]))
+                    ends = (pa.array(places[kept].astype(np.int32)) for places in (first, last))
+                    yield pa.RecordBatch.from_arrays(
+                        [keys, *ends, _signed(core[kept]), _signed(stretch[kept])], ["row_key", "first", "last", "core", "stretch"]
+                    )
 
     return rows.mapInArrow(scan, "row_key bigint, first int, last int, core bigint, stretch bigint")
 
@@ -198,15 +221,18 @@ def _single_windows(rows: DataFrame, groups: DataFrame, kind: Repeats) -> DataFr
             text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             first, last, core, alone = (c.to_numpy(zero_copy_only=False) for c in lists.flatten().flatten())
             size = last - first + 1
-            group = np.repeat(np.arange(len(size)), size)
-            place = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size) + first[group]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block.column(0).take(pa.array(text[group])), pa.array(place.astype(np.int32)),
-                    pa.array(core[group]), _signed(ids[starts[text[group]] + place]), pa.array(alone[group]),
-                ],
-                ["row_key", "first", "core", "id", "alone"],
-            )
+            total = np.cumsum(size)
+            edges = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, PIECE_TOKENS))
+            for part in np.split(np.arange(len(size)), edges[1:]):
+                group = np.repeat(part, size[part])
+                place = np.arange(len(group)) - np.repeat(np.cumsum(size[part]) - size[part], size[part]) + first[group]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        block.column(0).take(pa.array(text[group])), pa.array(place.astype(np.int32)),
+                        pa.array(core[group]), _signed(ids[starts[text[group]] + place]), pa.array(alone[group]),
+                    ],
+                    ["row_key", "first", "core", "id", "alone"],
+                )
 
     present = _shared(rows, _count(groups, ["row_key"], weight=2))
     texts = _where_possible(rows, present, ["row_key"]).join(asked, "row_key")
@@ -224,7 +250,8 @@ def repeated_spans(rows: DataFrame, kind: Repeats) -> DataFrame:
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, data, offsets in text_blocks(batches):
-            yield kind.groups(kind.tokens(data, offsets))[4]
+            for *_, core, _ in kind.groups(kind.tokens(data, offsets)):
+                yield core
 
     repeated = _shared(rows, count_keys(rows, cores, kind.depth))
     groups = written(_candidates(rows, kind, repeated), "window-groups")

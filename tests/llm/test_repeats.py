@@ -64,6 +64,18 @@ def test_words_match_brute_force(documents, words):
         assert (got[i].kept.encode(), got[i].n_words, got[i].n_removed) == (b" ".join(kept), len(tokens), len(tokens) - len(kept)), i
 
 
+def test_long_texts(documents):
+    """Passages longer than the pieces that texts are worked on in, at other places of each text."""
+    rng = random.Random(7)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = noise(600_000)
+    texts = ["1" + passage + "2", noise(300_000) + "3" + passage[70_000:] + "4" + noise(90), "5" + passage[:40_000]]
+    got = {r.doc_id: bytes(r.kept).decode() for r in without_repeated_bytes(documents(texts)).collect()}
+    assert got[0] == "1" + passage[40_000:70_000] + "2"
+    assert got[1] == texts[1][:300_001] + texts[1][-91:]
+    assert got[2] == "5"
+
+
 def test_odd_tables(documents):
     assert without_repeated_words(documents([])).count() == without_repeated_bytes(documents([])).count() == 0
     docs = documents([(1, "w " * 100), (1, "w " * 100), (None, "only " + "z" * 500)]).selectExpr("*", "1 as row_key", "2 as spans")
