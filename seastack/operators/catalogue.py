@@ -249,11 +249,7 @@ def freshness(
 
 # -- coordinates -------------------------------------------------------------
 
-def _coords(viewdims: Column) -> Column:
-    return F.explode(F.try_variant_get(viewdims, "$", "map<string,variant>"))
-
-
-def _epoch_or_number(v: Column) -> Column:
+def coordinate_bound(v: Column) -> Column:
     """A coordinate bound: a number, or an ISO instant as epoch seconds."""
     from seastack.functions.times import parse_request_time
 
@@ -279,9 +275,9 @@ def coordinate_rows(assets: DataFrame) -> DataFrame:
         "*",
         F.try_variant_get(F.col("__dim"), "$.units", "string").alias("units"),
         F.try_variant_get(coords, "$.step", "double").alias("step"),
-        _epoch_or_number(F.try_variant_get(coords, "$.min", "variant")).alias("__min"),
-        _epoch_or_number(F.try_variant_get(coords, "$.max", "variant")).alias("__max"),
-        F.transform(values, _epoch_or_number).alias("__values"),
+        coordinate_bound(F.try_variant_get(coords, "$.min", "variant")).alias("__min"),
+        coordinate_bound(F.try_variant_get(coords, "$.max", "variant")).alias("__max"),
+        F.transform(values, coordinate_bound).alias("__values"),
     )
 
 
@@ -445,8 +441,13 @@ def search(
 
 # -- rendering ---------------------------------------------------------------
 
-def render_tree(products: DataFrame, avail: DataFrame, part_ranks: DataFrame, version_ranks: DataFrame) -> DataFrame:
-    """One JSON document per product: datasets, versions, parts, services.
+def product_trees(
+    products: DataFrame, avail: DataFrame, part_ranks: DataFrame, version_ranks: DataFrame,
+    variables: DataFrame, names: DataFrame,
+) -> DataFrame:
+    """(product_id, product) with all datasets, versions, parts, variables and services nested.
+
+    `variables` holds the variables of each part, `names` the name of each dataset.
 
     Versions and parts are listed in rank order. Each level is a groupBy of
     the level below, so no product is assembled outside Spark.
@@ -465,6 +466,7 @@ def render_tree(products: DataFrame, avail: DataFrame, part_ranks: DataFrame, ve
         svc.groupBy(*PART_KEY)
         .agg(F.min("item_id").alias("item_id"), F.array_sort(F.collect_list("__service")).alias("__services"))
         .join(part_ranks, PART_KEY)
+        .join(variables.select(*PART_KEY, "variables"), PART_KEY, "left")
         .select(
             *VERSION_KEY,
             F.struct(
@@ -474,6 +476,7 @@ def render_tree(products: DataFrame, avail: DataFrame, part_ranks: DataFrame, ve
                 F.date_format("released_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("released_date"),
                 F.date_format("retired_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("retired_date"),
                 F.transform("__services", lambda s: s.dropFields("__order")).alias("services"),
+                "variables",
             ).alias("__part"),
         )
     )
@@ -492,17 +495,18 @@ def render_tree(products: DataFrame, avail: DataFrame, part_ranks: DataFrame, ve
     )
     datasets = versions.groupBy(*DATASET_KEY).agg(
         F.array_sort(F.collect_list("__version")).alias("__versions")
-    ).select(
+    ).join(names, DATASET_KEY, "left").select(
         "product_id",
         F.struct(
             F.col("dataset_id").alias("dataset_id"),
+            F.coalesce("dataset_name", "dataset_id").alias("dataset_name"),
             F.transform("__versions", lambda v: v.dropFields("__rank")).alias("versions"),
         ).alias("__dataset"),
     )
     tree = datasets.groupBy("product_id").agg(
         F.array_sort(F.collect_list("__dataset")).alias("datasets")
     )
-    body = products.join(tree, "product_id", "left").select(
+    return products.join(tree, "product_id", "left").select(
         "product_id",
         F.struct(
             F.col("product_id").alias("product_id"),
@@ -514,6 +518,5 @@ def render_tree(products: DataFrame, avail: DataFrame, part_ranks: DataFrame, ve
             "processing_level",
             "keywords",
             F.coalesce("datasets", F.array()).alias("datasets"),
-        ).alias("__product"),
+        ).alias("product"),
     )
-    return body.select("product_id", F.to_json("__product").alias("document"))

@@ -11,12 +11,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seastack.functions.dataset_ids import split_dataset_id
 from seastack.functions.longitudes import longitude_lower, longitude_upper
 from seastack.functions.times import iso_text, parse_request_time
 from seastack.operators import catalogue as K
+from seastack.operators.catalogue_variables import dataset_names, describe_variables, part_variables
+from seastack.operators.fields import project
 from seastack.sources import catalogue as C
 from seastack.tables import read_table
 
@@ -203,68 +204,40 @@ def intersect_searches(
     return result
 
 
-def describe_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The available catalogue as one JSON tree per product.
+def described_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(product_id, product): the available catalogue with all that it holds nested per product.
 
     A product that several catalogues list is described as in the one of lowest rank.
     """
     cat = Catalogue(spark, data_dir)
     lowest = F.min("catalogue_rank").over(Window.partitionBy("product_id"))
     products = C.scan_products(cat.products).withColumn("lowest", lowest).where("catalogue_rank = lowest").drop("lowest")
-    return K.render_tree(products, cat.available, cat.part_ranks, cat.version_ranks)
-
+    return K.product_trees(
+        products, cat.available, cat.part_ranks, cat.version_ranks, part_variables(cat.available), dataset_names(cat.merged)
+    )
 
-def project_documents(docs: DataFrame, include=(), exclude=()) -> DataFrame:
-    """Project each rendered document's fields by name, at any depth.
 
-    An included field keeps its whole subtree and the path leading to it;
-    an excluded field is removed wherever it appears. Each row is one small
-    document, walked in an Arrow-batched pandas UDF. The UDF body is
-    self-contained so executors need nothing but the standard library.
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    inc, exc = list(include), list(exclude)
-
-    @pandas_udf(T.StringType())
-    def project(col):
-        import json as _json
-
-        def walk(node, inside):
-            if isinstance(node, dict):
-                out = {}
-                for k, v in node.items():
-                    if k in exc:
-                        continue
-                    if inc and not inside and k not in inc:
-                        kept = walk(v, False)
-                        if kept not in (None, {}, []):
-                            out[k] = kept
-                        continue
-                    out[k] = walk(v, inside or (k in inc))
-                return out
-            if isinstance(node, list):
-                items = [walk(v, inside) for v in node]
-                if inc and not inside:
-                    items = [v for v in items if v not in (None, {}, [])]
-                return items
-            return node if (inside or not inc) else None
-
-        def one(text):
-            if text is None:
-                return None
-            return _json.dumps(walk(_json.loads(text), False), ensure_ascii=False)
-
-        return col.map(one)
-
-    return docs.select("product_id", project(F.col("document")).alias("document"))
+def describe_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The available catalogue as one JSON tree per product."""
+    return described_products(spark, data_dir).select("product_id", F.to_json("product").alias("document"))
 
 
 def project_fields(
     spark: SparkSession, data_dir: str, include=("product_id", "dataset_id", "uri"), exclude=("keywords",)
 ) -> DataFrame:
-    """The described catalogue keeping only some fields at any depth."""
-    return project_documents(describe_catalogue_job(spark, data_dir), include, exclude)
+    """The described catalogue keeping only some fields at any depth.
+
+    Raises UnknownFields if none of the names to include, or to exclude, is a field of the catalogue.
+    """
+    products = described_products(spark, data_dir)
+    left = project(F.col("product"), products.schema["product"].dataType, include, exclude)
+    return products.select("product_id", F.to_json(left).alias("document"))
+
+
+def describe_variables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every variable of the current catalogue with its dataset's name, units and coordinate ranges."""
+    cat = Catalogue(spark, data_dir)
+    return describe_variables(K.current(cat.part_ranks, cat.version_ranks), cat.available, cat.merged)
 
 
 # -- reference SQL ------------------------------------------------------------
@@ -448,6 +421,40 @@ WHERE v.version_rank = 1
   AND (p.released_date IS NULL OR p.released_date <= TIMESTAMPTZ '2025-01-01 00:00:00+00')
 """
 
+# The tables' cubes describe their axes alike in both gridded services, elevation as a list of values.
+DESCRIBE_VARIABLES_SQL = f"""
+WITH {_RANKED_SQL},
+current_parts AS ({CATALOGUE_CURRENT_SQL}),
+titles AS (
+  SELECT m.product_id, m.dataset_id, arg_min(coalesce(json_extract_string(m.b, '$.properties.title'), m.dataset_id), m.item_id) AS title
+  FROM (SELECT m.*, c.b FROM merged m JOIN item_check c USING (catalogue_rank, product_id, item_id)) m
+  WHERE m.part = 'default' GROUP BY ALL),
+kept AS (
+  SELECT a.product_id, a.dataset_id, a.version, a.part, any_value(c.b) AS b, list_sort(list(DISTINCT a.service)) AS services
+  FROM avail a JOIN item_check c USING (catalogue_rank, product_id, item_id) GROUP BY ALL),
+axes AS (
+  SELECT k.*, json_extract(k.b, '$.properties."cube:variables"') AS vars,
+    CASE WHEN list_contains(services, 'arco-geo-series') THEN json_extract(k.b, '$.assets.timeChunked.viewDims')
+         WHEN list_contains(services, 'arco-time-series') THEN json_extract(k.b, '$.assets.geoChunked.viewDims') END AS dims
+  FROM kept k JOIN current_parts USING (product_id, dataset_id, version, part)),
+variables AS (SELECT *, unnest(json_keys(vars)) AS v FROM axes)
+SELECT x.product_id, x.dataset_id, coalesce(t.title, x.dataset_id) AS dataset_name, x.version, x.part,
+  json_extract_string(vars, '$."' || v || '".id') AS variable,
+  json_extract_string(vars, '$."' || v || '".standardName') AS standard_name,
+  coalesce(json_extract_string(vars, '$."' || v || '".unit'), '') AS units,
+  CAST(dims->>'$.longitude.coords.min' AS DOUBLE) AS longitude_min,
+  CAST(dims->>'$.longitude.coords.max' AS DOUBLE) AS longitude_max,
+  CAST(dims->>'$.latitude.coords.min' AS DOUBLE) AS latitude_min,
+  CAST(dims->>'$.latitude.coords.max' AS DOUBLE) AS latitude_max,
+  -list_max(CAST(dims->'$.elevation.coords.values' AS DOUBLE[])) AS depth_min,
+  -list_min(CAST(dims->'$.elevation.coords.values' AS DOUBLE[])) AS depth_max,
+  CASE WHEN dims IS NOT NULL THEN CAST(coalesce(x.b->>'$.properties.admp_valid_start_date', dims->>'$.time.coords.min') AS TIMESTAMPTZ)
+  END AS time_min,
+  CAST(dims->>'$.time.coords.max' AS TIMESTAMPTZ) AS time_max,
+  x.services
+FROM variables x LEFT JOIN titles t USING (product_id, dataset_id)
+"""
+
 CATALOGUE_LOOKUP_SQL = f"""
 WITH {_RANKED_SQL}
 SELECT product_id, dataset_id, version, part, service, uri FROM avail

@@ -19,6 +19,7 @@ CASES = [
     (J.rank_parts, J.RANK_PARTS_SQL),
     (J.rank_versions, J.RANK_VERSIONS_SQL),
     (J.catalogue_current, J.CATALOGUE_CURRENT_SQL),
+    (J.describe_variables_job, J.DESCRIBE_VARIABLES_SQL),
     (J.catalogue_lookup, J.CATALOGUE_LOOKUP_SQL),
     (J.resolve_dataset, J.RESOLVE_DATASET_SQL),
     (J.normalize_times, J.NORMALIZE_TIMES_SQL),
