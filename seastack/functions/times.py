@@ -75,3 +75,44 @@ def epoch_seconds_to_instant(c: Column) -> Column:
 
 def instant_to_epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+# '<unit> since <date>[ <time>]', as self-describing formats give the units of a time axis
+_SINCE = (
+    r"^\s*([A-Za-z]+)\s+since\s+(\d{1,4})-(\d{1,2})-(\d{1,2})"
+    r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,6})\d*)?)?)?\s*(?:Z|UTC)?\s*$"
+)
+# Microseconds of each unit, by its singular name.
+_UNIT_MICROS = {
+    "microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000,
+}
+_DAY = _UNIT_MICROS["day"]
+
+
+def decode_time(number: Column, units: Column, calendar: Column) -> Column:
+    """The UTC instant of a number counted in `units`; null where units or calendar can't be read.
+
+    Calendars are 'standard' (also 'gregorian', 'proleptic_gregorian' or none) and 'noleap' (also
+    '365_day'), in which every year has 365 days. A date found in that calendar is taken as it reads.
+    """
+    unit = F.regexp_replace(F.lower(_group(units, _SINCE, 1)), "s$", "")
+    micros = F.create_map(*[F.lit(x) for pair in _UNIT_MICROS.items() for x in pair])[unit].cast("bigint")
+    year, month, day = (_group(units, _SINCE, i).try_cast("int") for i in (2, 3, 4))
+    hour, minute, second = (_num(_group(units, _SINCE, i), 0) for i in (5, 6, 7))
+    clock = (hour * 3600 + minute * 60 + second).cast("bigint") * 1_000_000 + F.rpad(_group(units, _SINCE, 8), 6, "0").cast("bigint")
+    # whole units are counted in integers, so that far dates keep their microseconds
+    whole = F.floor(number)
+    offset = clock + whole.cast("bigint") * micros + F.round((number - whole) * micros).cast("bigint")
+
+    def midnight(y: Column, m: Column, d: Column) -> Column:
+        return F.unix_micros(F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+
+    standard = midnight(year, month, day) + offset
+    # days since year 0 of a calendar whose years are all as long as 2001
+    days = year * 365 + F.dayofyear(F.timestamp_micros(midnight(F.lit(2001), month, day))) - 1 + F.floor(offset / _DAY)
+    found = F.date_add(F.lit("2001-01-01").cast("date"), F.pmod(days, F.lit(365)).cast("int"))
+    noleap = midnight(F.floor(days / 365).cast("int"), F.month(found), F.day(found)) + F.pmod(offset, F.lit(_DAY))
+    name = F.lower(F.coalesce(calendar, F.lit("standard")))
+    return F.timestamp_micros(
+        F.when(name.isin("standard", "gregorian", "proleptic_gregorian"), standard).when(name.isin("noleap", "365_day"), noleap)
+    )

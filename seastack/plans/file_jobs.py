@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seastack.functions import labels as L
 from seastack.operators import files as FS
+from seastack.operators.file_gaps import file_gaps
 from seastack.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -290,6 +291,11 @@ def incremental_file_ingest(
     return handled_files(spark, f"{work}/files")
 
 
+def file_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods for which a folder of daily files has none."""
+    return file_gaps(_listing(spark, data_dir))
+
+
 # -- reference SQL ------------------------------------------------------------
 # The same questions asked in plain SQL over the tables registered as views;
 # tests compare each job with its statement.
@@ -393,3 +399,18 @@ UNION ALL
 SELECT m.request_id, m.entry, f.filename, CASE WHEN f.filename IS NOT NULL THEN 'substring' END, true
 FROM missed m LEFT JOIN files f ON f.request_id = m.request_id AND contains(f.filename, m.r)
 """
+
+FILE_GAPS_SQL = r"""
+WITH runs AS (
+  SELECT regexp_extract(filename, '^s3://[^/]+/native/([^/]+/[^/]+)/', 1) AS folder,
+    list_filter(
+      list_transform(
+        list_filter(regexp_extract_all(split_part(filename, '/', -1), '[0-9]+'), lambda r: length(r) = 8),
+        lambda r: try_strptime(r, '%Y%m%d')::DATE),
+      lambda d: d IS NOT NULL)[1] AS day
+  FROM object_listing),
+days AS (
+  SELECT folder, day, lead(day) OVER (PARTITION BY folder ORDER BY day) AS next
+  FROM (SELECT DISTINCT folder, day FROM runs WHERE folder <> '' AND day IS NOT NULL))
+SELECT folder, day + 1 AS first_missing, next - 1 AS last_missing, (next - day - 1)::BIGINT AS days FROM days WHERE next - day > 1
+"""

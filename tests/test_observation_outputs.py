@@ -9,7 +9,11 @@ import pytest
 from compare import assert_same_rows
 from seastack.plans import observation_outputs as J
 
-CASES = [(J.observation_stream_job, J.OBSERVATION_STREAM_SQL), (J.publish_observations_job, J.PUBLISH_OBSERVATIONS_SQL)]
+CASES = [
+    (J.observation_stream_job, J.OBSERVATION_STREAM_SQL),
+    (J.publish_observations_job, J.PUBLISH_OBSERVATIONS_SQL),
+    (J.observation_quality_job, J.OBSERVATION_QUALITY_SQL),
+]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -29,3 +33,11 @@ def test_targets_of_published_observations(spark, small_dir, scratch):
         assert len([n for n in os.listdir(scratch) if not n.startswith(".")]) == folders
     assert spark.read.parquet(target).count() == spark.read.parquet(f"{target}_(1)").count() == sum(r[3] for r in planned)
     assert len(spark.read.parquet(target).columns) == 16  # the 14 written ones, the dataset and the month
+
+
+def test_every_observation_is_clean_or_in_quarantine(spark, small_dir, scratch):
+    failing = J.observation_quality_job(spark, small_dir, f"{scratch}/checked").count()
+    feed = spark.read.parquet(f"{small_dir}/observations.parquet")
+    clean, apart = (spark.read.parquet(f"{scratch}/checked/result={r}") for r in ("clean", "quarantine"))
+    assert apart.count() == failing and apart.where("size(failed) = 0").isEmpty()
+    assert clean.count() + failing == feed.select("seq").distinct().count() == clean.union(apart).select("seq").distinct().count()
