@@ -3,12 +3,14 @@
 A region that holds an item of m characters with at most e edits shares at least
 m - q + 1 - e * q character q-grams with it, all on nearby diagonals (document position minus
 item position). Shared q-grams are counted in overlapping diagonal bands; bands that reach the
-bound are retained and verified by banded alignment.
+bound are retained and verified by banded alignment. Short items are allowed no edits and must stand
+on their own: as whole words, or as a whole line if they are very short.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +24,13 @@ from seastack.tables import read_table
 QGRAM = 8
 #: Edits allowed per character of an item; it must stay below 1 / QGRAM for the bound to filter.
 EDIT_RATE = 0.08
-#: Items shorter than this many characters are too common to prove a leak.
-MIN_CHARS = 40
+#: Items shorter than this many characters are found without edits only, between word borders.
+EDITED_FROM = 40
+#: Items shorter than this must fill a whole line, unless their script writes words without spaces.
+#: Items of fewer than QGRAM characters prove no leak.
+WORDS_FROM = 16
+#: Thai, Lao, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 #: Characters of benchmark text that are broadcast at once; a larger benchmark takes more passes.
 BLOCK_CHARS = 2_000_000
 #: Characters of documents that are scanned at once.
@@ -52,11 +59,11 @@ class ItemIndex:
     """The q-grams of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        items = [(i, t) for i, t in ((i, normalise(t or "")) for i, t in items) if len(t) >= MIN_CHARS]
+        items = [(i, t) for i, t in ((i, normalise(t or "")) for i, t in items) if len(t) >= QGRAM]
         self.ids = [i for i, _ in items]
         self.texts = [t for _, t in items]
         self.codes = [_codes(t) for _, t in items]
-        self.edits = np.array([int(len(c) * EDIT_RATE) for c in self.codes], np.int64)
+        self.edits = np.array([int(len(c) * EDIT_RATE) if len(c) >= EDITED_FROM else 0 for c in self.codes], np.int64)
         lengths = np.array([len(c) for c in self.codes], np.int64)
         self.bound = lengths - QGRAM + 1 - self.edits * QGRAM
         self.band = self.edits + 1
@@ -139,14 +146,39 @@ def banded_distance(wanted: np.ndarray, region: np.ndarray, width: int, limit: i
     return int(row[best]), len(wanted) - width + best
 
 
+def stands_alone(text: str, at: int, end: int) -> bool:
+    """Whether no word runs on across either end of text[at:end]."""
+    return not any(
+        0 < cut < len(text) and text[cut - 1].isalnum() and text[cut].isalnum() and not UNSPACED.search(text[cut - 1 : cut + 1])
+        for cut in (at, end)
+    )
+
+
+def find_short(item: str, text: str, lines: set[str]) -> int:
+    """Where a short item first ends in the normalised text, or -1."""
+    if len(item) < WORDS_FROM and not UNSPACED.search(item) and item not in lines:
+        return -1
+    at = text.find(item)
+    while at >= 0 and not stands_alone(text, at, at + len(item)):
+        at = text.find(item, at + 1)
+    return at + len(item) if at >= 0 else -1
+
+
 def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int]]:
     """(item_id, end position in the normalised text, edits) for each item that a text holds."""
-    text = normalise(text)
+    lines = None
+    whole, text = text, normalise(text)
     codes = _codes(text)
     best: dict[int, tuple[int, int]] = {}
+    short: dict[int, int] = {}
     for first in range(0, max(1, len(codes)), SCAN_CHARS):
         part = codes[first : first + SCAN_CHARS + index.reach]
         for item, diagonal in index.regions(part).tolist():
+            if len(index.codes[item]) < EDITED_FROM:
+                if item not in short:
+                    lines = {normalise(line) for line in whole.splitlines()} if lines is None else lines
+                    short[item] = find_short(index.texts[item], text, lines)
+                continue
             if item not in best and (place := text.find(index.texts[item])) >= 0:
                 best[item] = (0, place + len(index.texts[item]))  # needs no alignment
             if best.get(item, (1, 0))[0] == 0:
@@ -154,6 +186,7 @@ def find_items(text: str, index: ItemIndex) -> list[tuple[int, int, int]]:
             edits, end = index.align(item, part, diagonal)
             if edits <= index.edits[item]:
                 best[item] = min(best.get(item, (edits, first + end)), (edits, first + end))
+    best.update({item: (0, end) for item, end in short.items() if end >= 0})
     return [(index.ids[i], end, edits) for i, (edits, end) in sorted(best.items())]
 
 
@@ -163,8 +196,8 @@ def benchmark_matches(
     """(doc_id, item_id, ends_at, edits): every benchmark item found in every document.
 
     The benchmark is the query set: it goes to the tasks in blocks of BLOCK_CHARS characters,
-    each against all documents. Items of fewer than MIN_CHARS characters, null texts and empty
-    tables match nothing; repeated rows match each.
+    each against all documents. Items of fewer than QGRAM characters, null texts and empty tables
+    match nothing; repeated rows match each.
     """
     session = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")

@@ -79,3 +79,20 @@ def test_tables_with_odd_rows(spark, documents, items, monkeypatch):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 4]
     assert D.benchmark_matches(docs, benchmark.limit(0)).count() == 0
     assert D.benchmark_matches(documents([]), benchmark).count() == 0
+
+
+def test_short_items():
+    # questions made up for the test
+    index = D.ItemIndex([(1, "Why is the sea salt?"), (2, "Name a tide."), (3, "海水为什么是咸的呢？"), (4, "salty"), (5, "how deep is the ocean")])
+    cases = {
+        "Quiz: why is\nthe SEA salt? Because of rivers.": {1},
+        "why is the sea salty": set(),
+        "Please name a tide. Thanks.": set(),
+        "Please:\n  Name a  tide.\nThanks.": {2},
+        "请问海水为什么是咸的呢？谢谢": {3},
+        "salty": set(),
+        "somehow deep is the ocean, but how deep is the oceans floor": set(),
+        "somehow deep is the ocean. how deep is the ocean": {5},
+    }
+    for text, want in cases.items():
+        assert {i for i, _, _ in D.find_items(text, index)} == want, text
