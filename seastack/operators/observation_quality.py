@@ -1,7 +1,8 @@
 """Automatic tests of the observation feed: impossible values, spikes and impossible movements.
 
-The feed is shuffled once, by platform and time. Repeated deliveries, positions and profiles all meet
-there, so a platform that holds a large share of the rows is still spread over its times.
+Whole rows are shuffled once, by platform and time. Repeated deliveries and profiles meet there, so a
+platform that holds a large share of the rows is still spread over its times. The platforms' positions
+are a small table of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seastack.functions.vectors import EARTH_RADIUS_M
 from seastack.operators.observations import platform_id, scan
+from seastack.tables import stored
 
 #: Lowest and highest possible value of each variable.
 POSSIBLE = {"TEMP": (-2.5, 40.0), "PSAL": (2.0, 41.0), "DOX1": (-5.0, 600.0), "CPHL": (-0.1, 100.0)}
@@ -39,10 +41,11 @@ def impossible_moves(observations: DataFrame) -> DataFrame:
     A time's position is that of its first delivery. Each day finds its predecessor among the days'
     last positions, so no task orders all times of a platform.
     """
-    fixes = (
+    fixes = stored(
         observations.groupBy("platform_id", "time").agg(F.min_by(F.struct("latitude", "longitude"), "seq").alias("here"))
         .select("platform_id", "time", F.struct("time", "here.latitude", "here.longitude").alias("fix"))
-        .withColumn("day", F.to_date("time"))
+        .withColumn("day", F.to_date("time")),
+        "positions",
     )
     days = fixes.groupBy("platform_id", "day").agg(F.max("fix").alias("last"))
     before = days.select(
