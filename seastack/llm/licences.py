@@ -31,6 +31,8 @@ def gnu_notices(name: str, short: str) -> list[str]:
     return [
         f"This work is licensed under the GNU {name} Public License, version 3.",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation",
+        f"GNU {name} Public License Version 3, 29 June 2007",
+        f"GNU {name} Public License",
         f"SPDX-License-Identifier: {short}-3.0-or-later",
         f"SPDX-License-Identifier: {short}-2.1-only",
     ]
@@ -40,6 +42,8 @@ def gnu_notices(name: str, short: str) -> list[str]:
 NOTICES = {
     "AGPL": gnu_notices("Affero General", "AGPL"),
     "Apache": [
+        "Apache License 2.0",
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "SPDX-License-Identifier: Apache-2.0",
@@ -48,7 +52,9 @@ NOTICES = {
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ],
+    "Boost": ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: BSL-1.0"],
     "CC BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC BY-NC": [
         "Licensed under CC BY-NC 4.0.",
@@ -58,10 +64,30 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC0 1.0 Universal",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "Eclipse": [
+        "Eclipse Public License",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "EUPL": ["Licensed under the EUPL, Version 1.2", "European Union Public Licence", "SPDX-License-Identifier: EUPL-1.2"],
     "GPL": gnu_notices("General", "GPL"),
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
     "LGPL": [*gnu_notices("Lesser General", "LGPL"), *gnu_notices("Library General", "LGPL")[:2]],
     "MIT": [
         "Released under the MIT License.",
+        "The MIT License (MIT)",
+        "MIT License",
+        "License: MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
     ],
@@ -69,6 +95,7 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: Unlicense"],
 }
 
 #: Ordinary paragraphs for the unknown class come from at most this many documents.
@@ -239,8 +266,10 @@ def fit_licences(ordinary: list[str], seed: int = 0) -> LicenceModel:
     words = [w for p in filler[:200] for w in p.split()] or ["the"]
     for number, family in enumerate(families[:-1]):
         for notice in NOTICES[family]:
-            for _ in range(40):
-                kept = [w for w in notice.split() if rng.random() > 0.05]
+            for variant in range(40):
+                # parts of a notice have to tell as well, since titles and other wordings share only some words
+                dropped = 0.2 if variant % 2 else 0.05
+                kept = [w for w in notice.split() if rng.random() > dropped]
                 extra = rng.choice(words, 2 * rng.integers(0, 6)).tolist()
                 examples.append(" ".join(extra[::2] + kept + extra[1::2]))
                 labels.append(number)

@@ -47,6 +47,21 @@ def test_licences_named_alike_are_told_apart(documents, model):
     assert got == dict(enumerate([*names] * 2))
 
 
+def test_wordings_that_were_not_trained_on(documents, model):
+    want = {
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "GPL",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL",
+        "Eclipse Public License - v 2.0": "Eclipse",
+        "Boost Software License - Version 1.0 - August 17th, 2003": "Boost",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that": "ISC",
+    }
+    texts = [f"{ORDINARY[0]}\n{notice}\n{ORDINARY[1]}" for notice in want]
+    found = L.licence_notices(documents(texts), model).where("family <> 'unknown'").collect()
+    assert {list(want)[r.doc_id]: r.family for r in found} == want
+    assert L.licence_notices(documents(ORDINARY), model).count() == 0
+
+
 def test_odd_rows(documents, model):
     notice = L.NOTICES["MIT"][0]
     texts = [None, "", "\n\n", "...", "ice " * 50_000, notice, notice, ORDINARY[0], "x\n" * 3000 + notice]
