@@ -236,7 +236,7 @@ def get_files_job(
         F.col("path").alias("destination"), "new_path"
     )
     plan = plan.join(renames, "destination", "left").withColumn(
-        "destination", F.coalesce("new_path", "destination")
+        "destination", F.when(F.col("renamed"), F.coalesce("new_path", "destination")).otherwise(F.col("destination"))
     ).drop("new_path")
     copies = plan.where(F.col("status") != FS.IGNORED).select(
         rewrite_prefix(F.col("filename"), source_roots or {}).alias("source"),

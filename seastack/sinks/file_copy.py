@@ -4,7 +4,9 @@ Each Spark task copies the files of its partition with `pyarrow.fs`, which
 reads and writes local paths, HDFS and object stores alike. A file is copied
 to a temporary name beside its target and renamed into place, so a task
 that is lost and rerun never leaves a half-written file under the final name.
-The modification time of the source is set on local targets.
+Local targets get the modification time of their source. A local target that already has
+the size and time of its source is left as it is, so a run that was stopped halfway goes on where it
+ended; other stores can't keep the time and copy again.
 """
 
 from __future__ import annotations
@@ -62,6 +64,12 @@ def copy_files(plan: DataFrame, dry_run: bool = False) -> DataFrame:
                 try:
                     sfs, spath = open_fs(src)
                     dfs, dpath = open_fs(dst)
+                    local = isinstance(dfs, pafs.LocalFileSystem) and mtime is not None and not pd.isna(mtime)
+                    t = pd.Timestamp(mtime).timestamp() if local else None
+                    there = dfs.get_file_info(dpath)
+                    if local and there.is_file and abs(os.stat(dpath).st_mtime - t) < 0.001 and there.size == sfs.get_file_info(spath).size:
+                        out.append((src, dst, status, None))
+                        continue
                     parent = dpath.rsplit("/", 1)[0]
                     dfs.create_dir(parent, recursive=True)
                     tmp = f"{parent}/.{uuid.uuid4().hex}.part"
@@ -71,10 +79,9 @@ def copy_files(plan: DataFrame, dry_run: bool = False) -> DataFrame:
                             if not chunk:
                                 break
                             w.write(chunk)
+                    if local:
+                        os.utime(tmp, (t, t))
                     dfs.move(tmp, dpath)
-                    if isinstance(dfs, pafs.LocalFileSystem) and mtime is not None and not pd.isna(mtime):
-                        t = pd.Timestamp(mtime).timestamp()
-                        os.utime(dpath, (t, t))
                     out.append((src, dst, status, None))
                 except Exception as exc:  # the status reports it; other files go on
                     out.append((src, dst, "ERROR", f"{type(exc).__name__}: {exc}"))
