@@ -33,10 +33,10 @@ def without_repeated_words(
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
         kept, sizes, removed = [], [], []
-        for text, found in zip(block.column(1).cast(pa.binary()), block.column(2).to_pylist()):
-            parts = text.as_py().split()
+        for text, runs in zip(block.column(1).cast(pa.binary()).to_pylist(), merged_spans(block.column(2))):
+            parts = text.split()
             sizes.append(len(parts))
-            for first, stop in reversed(merged_spans(found)):
+            for first, stop in reversed(runs):
                 del parts[first:stop]
             removed.append(sizes[-1] - len(parts))
             kept.append(b" ".join(parts))

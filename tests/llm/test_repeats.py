@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from seastack.llm import repeats
 from seastack.llm.byte_repeats import without_repeated_bytes
+from seastack.llm.tables import written
 from seastack.llm.word_repeats import without_repeated_words
 
 
@@ -80,3 +82,22 @@ def test_odd_tables(documents):
     assert without_repeated_words(documents([])).count() == without_repeated_bytes(documents([])).count() == 0
     docs = documents([(1, "w " * 100), (1, "w " * 100), (None, "only " + "z" * 500)]).selectExpr("*", "1 as row_key", "2 as spans")
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in without_repeated_words(docs).collect()) == [(0, 2, 0), (1, 100, 100), (1, 100, 100)]
+
+
+@pytest.mark.parametrize("common", [0, 2])
+def test_passages_in_many_surroundings(documents, monkeypatch, common):
+    """Windows are written by groups, not one by one, and common passages are compared in rows of their own."""
+    monkeypatch.setattr(repeats, "COMMON_KINDS", common)
+    sizes = {}
+
+    def counted(df, purpose):
+        table = written(df, purpose)
+        sizes[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(repeats, "written", counted)
+    texts = corpus(5)
+    got = {r.doc_id: bytes(r.kept) for r in without_repeated_bytes(documents(texts), 60).collect()}
+    want = kept_tokens([(t or "").encode() for t in texts], 60)
+    assert [got[i] for i in range(len(texts))] == [bytes(kept) for kept, _ in want]
+    assert 0 < sizes["windows"] <= sizes["mixed-stretches"]
