@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from compare import assert_same_rows
+from seastack.operators.files import match_file_list, sync_orphans
 from seastack.plans import file_jobs as J
 
 CASES = [
@@ -26,3 +28,37 @@ CASES = [
 def test_matches_sql(spark, query, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+
+def test_partial_paths_never_send_the_path_index(spark):
+    """The index of paths by pieces has many rows for each file, however small the listing is on disk."""
+    names = [f"s3://b/native/P/sea_ice_1/2024/ice_{i:03}.nc" for i in range(40)]
+    listing = spark.createDataFrame([(n,) for n in names], "filename string")
+    requests = spark.createDataFrame(
+        [(1, "sea_ice", "1", ["ice_007", "2024/ice_039.nc", "ice_00", "nothing"])],
+        "request_id long, dataset_id string, dataset_version string, file_list array<string>",
+    )
+    found = match_file_list(requests, listing)
+    assert sorted((r.entry, r.filename) for r in found.collect() if r.filename and not r.entry.endswith("0")) == [
+        ("2024/ice_039.nc", names[39]), ("ice_007", names[7]),
+    ]
+    assert found.where("entry = 'ice_00'").count() == 10
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sent and not [columns for columns in sent if "piece#" in columns and "filename#" in columns]
+
+
+def test_orphans_of_a_selection(spark):
+    """A request that selects nothing has no orphans; other datasets' files are left alone."""
+    remote = ["s3://b/native/P/sea_ice_1/a.nc", "s3://b/native/P/sea_ice_1/b.txt", "s3://b/native/P/wind_1/c.nc"]
+    listing = spark.createDataFrame([(n,) for n in remote], "filename string")
+    local = spark.createDataFrame(
+        [(p, 5) for p in ("P/sea_ice_1/a.nc", "P/sea_ice_1/b.txt", "P/sea_ice_1/old.nc", "P/wind_1/old.nc")], "path string, size long"
+    )
+    requests = spark.createDataFrame(
+        [(1, "sea_ice", "1", "*.nc", None, False, None, "sync"), (2, "wind", "1", "*.txt", None, False, None, "sync")],
+        "request_id long, dataset_id string, dataset_version string, filter string, regex string, "
+        "index_parts boolean, file_list array<string>, mode string",
+    )
+    got = sorted((r.request_id, r.path, r.size) for r in sync_orphans(requests, listing, local).collect())
+    assert got == [(1, "P/sea_ice_1/b.txt", 5), (1, "P/sea_ice_1/old.nc", 5)]
