@@ -101,3 +101,24 @@ def test_passages_in_many_surroundings(documents, monkeypatch, common):
     want = kept_tokens([(t or "").encode() for t in texts], 60)
     assert [got[i] for i in range(len(texts))] == [bytes(kept) for kept, _ in want]
     assert 0 < sizes["windows"] <= sizes["mixed-stretches"]
+
+
+def test_common_passages_are_compared_in_parts(documents, monkeypatch):
+    """Of the windows around a passage that many texts share, few are compared one by one."""
+    monkeypatch.setattr(repeats, "COMMON_KINDS", 2)
+    compared, windows = repeats._compared, {}
+
+    def counted(groups, purpose):
+        whole, mixed = compared(groups, purpose)
+        if purpose == "parts":
+            windows.update(all=groups.selectExpr("sum(size(ids))").first()[0], single=mixed.selectExpr("sum(size(ids))").first()[0])
+        return whole, mixed
+
+    monkeypatch.setattr(repeats, "_compared", counted)
+    rng = random.Random(11)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = noise(300)
+    texts = [noise(150) + passage + noise(150) for _ in range(40)]
+    got = {r.doc_id: bytes(r.kept) for r in without_repeated_bytes(documents(texts), 100).collect()}
+    assert [got[i] for i in range(len(texts))] == [bytes(kept) for kept, _ in kept_tokens([t.encode() for t in texts], 100)]
+    assert 0 < 3 * windows["single"] < windows["all"], windows
