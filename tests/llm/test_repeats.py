@@ -3,12 +3,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from seastack.llm import repeats
 from seastack.llm.byte_repeats import without_repeated_bytes
 from seastack.llm.tables import written
 from seastack.llm.word_repeats import without_repeated_words
+from seastack.session import BATCH_BYTES, use_small_batches
 
 
 def kept_tokens(texts, window):
@@ -122,3 +124,51 @@ def test_common_passages_are_compared_in_parts(documents, monkeypatch):
     got = {r.doc_id: bytes(r.kept) for r in without_repeated_bytes(documents(texts), 100).collect()}
     assert [got[i] for i in range(len(texts))] == [bytes(kept) for kept, _ in kept_tokens([t.encode() for t in texts], 100)]
     assert 0 < 3 * windows["single"] < windows["all"], windows
+
+
+def chained_python_steps(plan):
+    """The Python steps of a physical plan that feed another one within the same task."""
+    above, chained = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-*()0123456789")
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [step for step in above if step[0] < depth]
+        if node.startswith("MapInArrow") and above and above[-1][1] == "MapInArrow":
+            chained.append(node)
+        if node.startswith(("MapInArrow", "Exchange", "BroadcastExchange")):
+            above.append((depth, node.split()[0].split("(")[0]))
+    return chained
+
+
+@pytest.mark.parametrize("without_repeats", [without_repeated_bytes, without_repeated_words])
+def test_tasks_hold_little(spark, documents, monkeypatch, without_repeats):
+    """No task needs two Python workers, though few spans could be sent to all tasks, and batches of long texts are small."""
+    plans = {}
+
+    def planned(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, purpose)
+
+    monkeypatch.setattr(repeats, "written", planned)
+    spark.conf.unset(BATCH_BYTES)
+    result = without_repeats(documents(corpus(3)))
+    plans["result"] = result._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plans["windows"] and "MapInArrow" in plans["result"]
+    assert {purpose: steps for purpose, plan in plans.items() if (steps := chained_python_steps(plan))} == {}
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    texts = spark.range(0, 300, 1, 1).selectExpr("repeat('w ', 50000) as text")
+    assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) < 4_000_000
+
+
+def test_named_batch_size_stays(spark):
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.set(BATCH_BYTES, "1m")
+    try:
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(BATCH_BYTES) if before is None else spark.conf.set(BATCH_BYTES, before)
