Dense profiles: append padding instead of joining every value

Symptom: sink_platform_netcdf and platform_profiles_job aggregated and ranked all observations several times to build one table.
Evidence: the plan scanned observations three times and joined the wide rows to the whole grid of times and levels, after shuffling both sides.
Fix: count the levels of each platform and time from three columns, and append only the padding rows that are missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 965 s, shuffle 6.69 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.11 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 5254 -> 3991 s, shuffle 40.93 -> 24.08 GB, spill 0.16 -> 0.16 GB, read 24.16 -> 12.66 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 873 -> 907 MB; with hot keys, at 1 GB of input CPU 4273 -> 2586 s, shuffle 15.25 -> 8.06 GB, spill 0.29 -> 0.38 GB, read 9.01 -> 3.46 GB, longest task 115 -> 176 s, peak JVM execution memory of a task 3559 -> 3626 MB.

@@ -244,23 +244,31 @@ def dense_profiles(profiles: DataFrame) -> DataFrame:
 
     Levels rank the distinct depths of each (platform, time). The rectangle
     is every time of the platform by levels 0..its deepest level; cells with
-    no observation are padding with nulls. The rectangle is built by
-    exploding a level sequence per (platform, time), not by a cross join.
+    no observation are padding with nulls. Padding needs only the number of
+    levels of each (platform, time), so it is made from three columns and
+    appended; the rows with values are never joined.
     """
-    cells = profile_cells(profiles)
-    w = Window.partitionBy("platform_id", "time").orderBy("depth")
-    levelled = cells.withColumn("depth_level", (F.row_number().over(w) - 1).cast("int"))
-    deepest = levelled.groupBy("platform_id").agg(F.max("depth_level").alias("__max_level"))
-    times = levelled.select("platform_id", "time").distinct()
-    grid = times.join(deepest, "platform_id").select(
-        "platform_id",
-        "time",
-        F.explode(F.sequence(F.lit(0), F.col("__max_level"))).alias("depth_level"),
+    levels = (
+        profiles.select("platform_id", "time", "depth")
+        .distinct()
+        .groupBy("platform_id", "time")
+        .agg(F.count(F.lit(1)).cast("int").alias("__levels"))
+    )
+    deepest = levels.groupBy("platform_id").agg((F.max("__levels") - 1).alias("__max_level"))
+    # A profile without a time keeps its levels, but none of its values.
+    padding = (
+        levels.join(deepest, "platform_id")
+        .withColumn("__first", F.when(F.col("time").isNull(), 0).otherwise(F.col("__levels")))
+        .where(F.col("__first") <= F.col("__max_level"))
+        .select("platform_id", "time", F.explode(F.sequence("__first", "__max_level")).alias("depth_level"))
     )
+    w = Window.partitionBy("platform_id", "time").orderBy("depth")
+    known = profiles.where(F.col("platform_id").isNotNull() & F.col("time").isNotNull())
+    levelled = profile_cells(known).withColumn("depth_level", (F.row_number().over(w) - 1).cast("int"))
     value_cols = []
     for v in VARIABLES:
         value_cols += [v, v + "_QC"]
-    out = grid.join(levelled, ["platform_id", "time", "depth_level"], "left")
+    out = levelled.unionByName(padding, allowMissingColumns=True)
     return out.select(
         "platform_id",
         "time",

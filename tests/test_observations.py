@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from seastack.operators.observations import dense_profiles
 from seastack.plans import observation_jobs as J
 
 CASES = [
@@ -25,3 +28,32 @@ CASES = [
 def test_matches_sql(spark, query, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+
+def plan_of(spark, rows):
+    return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def test_dense_profiles_never_join_values(spark, small_dir):
+    """Only the numbers of levels of each platform and time are joined, not the rows with values."""
+    plan = plan_of(spark, J.platform_profiles_job(spark, small_dir))
+    joined = re.findall(r"\) \w*Join[^\n]*\nLeft keys \[\d+\]: \[(.*)\]", plan)
+    assert joined and not [keys for keys in joined if "depth_level#" in keys]
+
+
+def test_dense_profiles_pad_every_time(spark):
+    """Rows without a platform are left out; those without a time count as levels but keep no values."""
+    rows = [
+        (1, "a", 10, 5.0, "TEMP", 1.5), (1, "a", 10, 5.0, "TEMP", 1.5), (2, "a", 10, 9.0, "PSAL", 30.0), (3, "a", 20, 5.0, "TEMP", 2.5),
+        (4, "a", None, 1.0, "TEMP", 3.5), (5, "b", 10, 0.0, "TEMP", None), (6, None, 10, 5.0, "TEMP", 4.5),
+    ]
+    profiles = spark.createDataFrame(rows, "seq long, platform_id string, t long, depth double, variable string, value double").select(
+        "*", F.timestamp_seconds("t").alias("time"), F.lit(False).alias("is_approx_elevation"), F.lit(1).alias("value_qc"),
+        *[F.lit(0.5).alias(c) for c in ("latitude", "longitude", "pressure")],
+    )
+    found = dense_profiles(profiles).select("platform_id", F.unix_seconds("time"), "depth_level", "depth", "latitude", "TEMP", "PSAL")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("a", 10, 0, 5.0, 0.5, 1.5, None), ("a", 10, 1, 9.0, 0.5, None, 30.0), ("a", 20, 0, 5.0, 0.5, 2.5, None),
+        ("a", 20, 1, None, None, None, None), ("a", None, 0, None, None, None, None), ("a", None, 1, None, None, None, None),
+        ("b", 10, 0, 0.0, 0.5, None, None),
+    ], key=str)
