Platform summary: read observations twice instead of four times

Symptom: sink_platform_netcdf and platform_summary read all observations four times for a few values of each platform.
Evidence: extents, latest times and entities each had a scan of their own, and the rows with values were shuffled to find each platform's last position.
Fix: take extents and metadata from one pass over the entities, and store that small table. Both later steps read it, and Spark knows its size before it plans the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 965 s, shuffle 6.69 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.11 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 5254 -> 3991 s, shuffle 40.93 -> 24.08 GB, spill 0.16 -> 0.16 GB, read 24.16 -> 12.66 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 873 -> 907 MB; with hot keys, at 1 GB of input CPU 4273 -> 2586 s, shuffle 15.25 -> 8.06 GB, spill 0.29 -> 0.38 GB, read 9.01 -> 3.46 GB, longest task 115 -> 176 s, peak JVM execution memory of a task 3559 -> 3626 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastack.functions.times import epoch_seconds_to_instant, iso_text
+from seastack.tables import stored
 
 # The variables a profile or track table carries, in output order.
 VARIABLES = ["TEMP", "PSAL", "DOX1", "CPHL"]
@@ -284,16 +285,23 @@ def dense_profiles(profiles: DataFrame) -> DataFrame:
 def platform_summary(
     profiles: DataFrame, platforms: DataFrame, product_doi: str = "10.99999/ins-nrt"
 ) -> DataFrame:
-    """Coverage, extents, last position and metadata per platform."""
-    extents = profiles.groupBy("platform_id").agg(
-        F.min("time").alias("time_min"),
-        F.max("time").alias("time_max"),
-        F.min("latitude").alias("latitude_min"),
-        F.max("latitude").alias("latitude_max"),
-        F.min("longitude").alias("longitude_min"),
-        F.max("longitude").alias("longitude_max"),
-        F.min("depth").alias("depth_min"),
-        F.max("depth").alias("depth_max"),
+    """Coverage, extents, last position and metadata per platform.
+
+    The extents of all platforms are written to the shared scratch folder: two steps read them, and
+    Spark then knows their size, so it shuffles the observations only if the platforms are too many
+    to send to every task.
+    """
+    measures = ["time", "latitude", "longitude", "depth"]
+    bounds = [(f, c, f"{c}_{f.__name__}") for c in measures for f in (F.min, F.max)]
+    entities = profiles.groupBy("platform_id", "entity_id").agg(*[f(c).alias(name) for f, c, name in bounds])
+    meta = platforms.select("entity_id", F.struct("institution", "institution_edmo_code").alias("__about"), "doi")
+    extents = stored(
+        entities.join(meta, "entity_id", "left").groupBy("platform_id").agg(
+            *[f(name).alias(name) for f, _, name in bounds],
+            F.min_by("__about", F.when(F.col("__about").isNotNull(), F.col("entity_id"))).alias("__meta"),
+            F.array_sort(F.collect_set("doi")).alias("__dois"),
+        ),
+        "platform-extents",
     )
     # Rows at each platform's latest time only; extents has one row per
     # platform, and the join keeps the narrow slice of rows that matter.
@@ -306,20 +314,9 @@ def platform_summary(
             F.struct("latitude", "longitude"), F.struct("depth", "seq")
         ).alias("__last")
     )
-    meta = platforms.select(
-        "entity_id", "institution", "doi", "institution_edmo_code"
-    )
-    entities = profiles.select("platform_id", "entity_id").distinct().join(meta, "entity_id")
-    info = entities.groupBy("platform_id").agg(
-        F.min_by(
-            F.struct("institution", "institution_edmo_code"), F.col("entity_id")
-        ).alias("__meta"),
-        F.array_sort(F.collect_set("doi")).alias("__dois"),
-    )
     link = doi_link(product_doi)
     return (
         extents.join(last, "platform_id", "left")
-        .join(info, "platform_id", "left")
         .select(
             "platform_id",
             "time_min",
@@ -334,10 +331,7 @@ def platform_summary(
             F.col("__last.longitude").alias("last_longitude"),
             F.col("__meta.institution").alias("institution"),
             F.col("__meta.institution_edmo_code").alias("edmo_code"),
-            F.array_join(
-                F.concat(F.coalesce(F.col("__dois"), F.array().cast("array<string>")), F.array(F.lit(link))),
-                " ",
-            ).alias("doi"),
+            F.array_join(F.concat("__dois", F.array(F.lit(link))), " ").alias("doi"),
         )
     )
 

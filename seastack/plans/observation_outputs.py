@@ -33,7 +33,9 @@ def observation_stream_job(spark: SparkSession, data_dir: str, work_dir: str | N
 def sink_platform_netcdf(spark: SparkSession, data_dir: str, output_dir: str | None = None, **target) -> DataFrame:
     """The dense profiles of each platform as a NetCDF file of its own."""
     profiles = O.profile_rows(read_table(spark, data_dir, "observations"))
-    summary = O.platform_summary(profiles, read_table(spark, data_dir, "platforms"), PRODUCT_DOI)
+    summary = None
+    if not target.get("dry_run"):  # it needs no attributes, and must not write the tables they come from
+        summary = O.platform_summary(profiles, read_table(spark, data_dir, "platforms"), PRODUCT_DOI)
     folder = output_dir or scratch_folder(spark, "platforms")
     return write_platform_netcdf(O.dense_profiles(profiles), summary, folder, **target)
 

@@ -184,7 +184,7 @@ def _read_back(files: DataFrame, folder: str) -> DataFrame:
 
 def write_platform_netcdf(
     profiles: DataFrame,
-    summary: DataFrame,
+    summary: DataFrame | None,
     output_dir: str,
     overwrite: bool = False,
     skip_existing: bool = False,
@@ -195,7 +195,7 @@ def write_platform_netcdf(
     `summary` has a row per platform; its columns become global attributes. Columns without any
     value for a platform are left out of its file. An existing folder gets the lowest free
     '_(n)' name, unless it is to be overwritten or skipped; skipping returns no rows. A dry run
-    writes nothing and reports what the files would hold.
+    writes nothing, needs no summary and reports what the files would hold.
     """
     spark = profiles.sparkSession
     columns = sorted(c for c in profiles.columns if c not in AXES)

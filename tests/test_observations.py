@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from seastack.operators.observations import dense_profiles
+from seastack.operators.observations import dense_profiles, platform_summary
 from seastack.plans import observation_jobs as J
 
 CASES = [
@@ -57,3 +57,31 @@ def test_dense_profiles_pad_every_time(spark):
         ("a", 20, 1, None, None, None, None), ("a", None, 0, None, None, None, None), ("a", None, 1, None, None, None, None),
         ("b", 10, 0, 0.0, 0.5, None, None),
     ], key=str)
+
+
+def test_summary_reads_observations_once_more_for_last_positions(spark, small_dir):
+    """The extents are at hand when the last positions are looked up."""
+    plan = plan_of(spark, J.platform_summary(spark, small_dir))
+    assert len(re.findall(r"Location: .*/observations\.parquet\]", plan)) == 1
+
+
+def test_summary_of_odd_rows(spark):
+    """Platforms without metadata, without values at their latest time or without an id keep their extents."""
+    rows = [
+        (1, "a", "a___X", 10, 5.0, 1.0, 1.5), (2, "a", "a___Y", 20, 9.0, 2.0, 2.5), (3, "a", "a___Y", 20, 7.0, 3.0, 2.5), (3, "a", "a___Y", 20, 7.0, 3.0, 2.5),
+        (4, "b", "b___X", 10, 5.0, 4.0, 1.5), (5, "b", "b___X", 30, 5.0, 5.0, None), (6, None, None, 10, 5.0, 6.0, 1.5), (7, "c", "c", None, 5.0, 7.0, 1.5),
+    ]
+    profiles = spark.createDataFrame(
+        rows, "seq long, platform_id string, entity_id string, t long, depth double, latitude double, value double"
+    ).select("*", F.timestamp_seconds("t").alias("time"), F.col("latitude").alias("longitude"))
+    platforms = spark.createDataFrame(
+        [("a___X", None, "d2", "7"), ("a___Y", "Y", "d1", "8"), ("c", "C", None, None), ("z", "Z", "d3", "9")],
+        "entity_id string, institution string, doi string, institution_edmo_code string",
+    )
+    found = platform_summary(profiles, platforms, "https://doi.org/p").select(
+        "platform_id", "latitude_min", "latitude_max", "last_latitude", "institution", "edmo_code", "doi"
+    )
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("a", 1.0, 3.0, 3.0, None, "7", "d1 d2 https://doi.org/p"), ("b", 4.0, 5.0, None, None, None, "https://doi.org/p"),
+        ("c", 7.0, 7.0, None, "C", None, "https://doi.org/p"), (None, 6.0, 6.0, None, None, None, "https://doi.org/p"),
+    ], key=str)
