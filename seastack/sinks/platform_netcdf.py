Platform files: store encoded blocks instead of dense rows

Symptom: sink_platform_netcdf wrote the whole dense table and read it back three or four times.
Evidence: over 2 million observations, Spark read 23.7 million rows, half of them from that table: to count its values, to sample its order and to encode it.
Fix: encode the rows straight from the plan and store the blocks. Each block says how many values it holds, so file headers need no pass over the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 965 s, shuffle 6.69 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.11 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 470 MB; at 6 GB of input CPU 5254 -> 3991 s, shuffle 40.93 -> 24.08 GB, spill 0.16 -> 0.16 GB, read 24.16 -> 12.66 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 873 -> 907 MB; with hot keys, at 1 GB of input CPU 4273 -> 2586 s, shuffle 15.25 -> 8.06 GB, spill 0.29 -> 0.38 GB, read 9.01 -> 3.46 GB, longest task 115 -> 176 s, peak JVM execution memory of a task 3559 -> 3626 MB.

@@ -27,6 +27,7 @@ from seastack.session import scratch_folder
 from seastack.sinks.grid_netcdf import NC_CHAR, NC_DOUBLE, NC_INT, classic_header
 from seastack.sinks.grid_zarr import _filesystem
 from seastack.sinks.naming import free_target, resolved
+from seastack.tables import stored
 
 DOUBLE_FILL = 9.969209968386869e36
 INT_FILL = -2147483647
@@ -35,7 +36,9 @@ MEASURES = ["TEMP", "PSAL", "DOX1", "CPHL"]
 #: Values that are read back at once.
 READ_VALUES = 1 << 20
 
-BLOCKS = "platform_id string, place int, time timestamp, depth_level int, wanted array<int>, block binary"
+BLOCKS = (
+    "platform_id string, place int, time timestamp, depth_level int, wanted array<int>, block binary, levels bigint, filled bigint"
+)
 REPORT = "platform_id string, file_name string, times bigint, levels bigint, variables array<string>, filled bigint"
 
 
@@ -57,7 +60,10 @@ def _attribute(value):
 
 
 def _headers(contents: DataFrame, summary: DataFrame, columns: list[str], integers: set[str]) -> DataFrame:
-    """The header block of every file. It also says which columns the file keeps."""
+    """The header block of every file. It also says which columns the file keeps.
+
+    `contents` has the numbers of times and levels of each platform, and the places of its columns with values.
+    """
     facts = [c for c in summary.columns if c != "platform_id"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +71,7 @@ def _headers(contents: DataFrame, summary: DataFrame, columns: list[str], intege
             out = []
             for row in batch.to_pylist():
                 shape = [("time", row["times"]), ("depth_level", row["levels"])]
-                kept = [i for i, c in enumerate(columns) if row["counts"][c]]
+                kept = row["kept"]
                 time = {"units": "seconds since 1970-01-01 00:00:00", "calendar": "standard", "standard_name": "time"}
                 variables = [
                     {"name": "depth_level", "dims": ["depth_level"], "nc_type": NC_INT, "attrs": {}, "bytes": 4 * row["levels"]},
@@ -90,6 +96,7 @@ def _headers(contents: DataFrame, summary: DataFrame, columns: list[str], intege
 _BLOCK_TYPES = pa.schema([
     ("platform_id", pa.string()), ("place", pa.int32()), ("time", pa.timestamp("us", "UTC")),
     ("depth_level", pa.int32()), ("wanted", pa.list_(pa.int32())), ("block", pa.binary()),
+    ("levels", pa.int64()), ("filled", pa.int64()),
 ])
 
 
@@ -98,7 +105,10 @@ def _batches(rows: list[dict]) -> list[pa.RecordBatch]:
 
 
 def _value_blocks(profiles: DataFrame, columns: list[str], integers: set[str]) -> DataFrame:
-    """The values of neighbouring rows as one block per variable; place -1 is the time axis."""
+    """The values of neighbouring rows as one block per variable; place -1 is the time axis.
+
+    Each block says how many levels its rows reach and how many of its values are not null.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +118,14 @@ def _value_blocks(profiles: DataFrame, columns: list[str], integers: set[str]) -
             for lo, hi in zip(cuts, cuts[1:]):
                 run = batch.slice(lo, hi - lo)
                 first = {a: run.column(i)[0].as_py() for i, a in enumerate(AXES)}
+                first["levels"] = pc.max(run.column(2)).as_py() + 1
                 steps = run.filter(pc.equal(run.column(2), 0)).column(1).cast(pa.int64())
-                out.append({**first, "place": -1, "block": (steps.to_numpy() / 1e6).astype(">f8").tobytes()})
+                data = (steps.to_numpy() / 1e6).astype(">f8").tobytes()
+                out.append({**first, "place": -1, "filled": len(steps), "block": data})
                 for i, name in enumerate(columns):
                     values, (fill, kind) = run.column(3 + i), (INT_FILL, ">i4") if name in integers else (DOUBLE_FILL, ">f8")
-                    out.append({**first, "place": i, "block": values.fill_null(fill).to_numpy().astype(kind).tobytes()})
+                    data = values.fill_null(fill).to_numpy().astype(kind).tobytes()
+                    out.append({**first, "place": i, "filled": len(values) - values.null_count, "block": data})
             yield from _batches(out)
 
     rows = profiles.select(*AXES, *columns)
@@ -210,9 +223,14 @@ def write_platform_netcdf(
     if target is None:
         return spark.createDataFrame([], REPORT)
     work, folder = scratch_folder(spark, "platform-files"), resolved(spark, target)
-    profiles.write.parquet(f"{work}/profiles")
-    rows = spark.read.schema(profiles.schema).parquet(f"{work}/profiles")
-    blocks = _headers(_contents(rows, columns), summary, columns, integers).union(_value_blocks(rows, columns, integers))
+    values = stored(_value_blocks(profiles, columns, integers), "platform-blocks")
+    place, filled = F.col("place"), F.col("filled")
+    contents = values.groupBy("platform_id").agg(
+        F.sum(F.when(place == -1, filled)).alias("times"),
+        F.max("levels").alias("levels"),
+        F.sort_array(F.collect_set(F.when((place >= 0) & (filled > 0), place))).alias("kept"),
+    )
+    blocks = _headers(contents, summary, columns, integers).union(values).drop("levels", "filled")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _filesystem(folder)

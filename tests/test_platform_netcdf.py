@@ -61,3 +61,18 @@ def test_existing_folders_and_dry_runs(spark, small_dir, scratch):
     assert not os.path.exists(f"{target}_(1)")
     write_platform_netcdf(profiles, summary, target)
     assert sorted(os.listdir(target)) == sorted(os.listdir(f"{target}_(1)"))
+
+
+def test_rows_are_written_once_as_blocks(spark, small_dir, scratch):
+    """Encoded values go to the scratch folder, not the dense rows before them; a dry run leaves it alone."""
+    root = spark.conf.get("spark.checkpoint.dir")
+
+    def tables():
+        return {folder for folder, _, names in os.walk(root) if "_SUCCESS" in names}
+
+    before = tables()
+    planned = J.sink_platform_netcdf(spark, small_dir, f"{scratch}/files", dry_run=True).count()
+    assert planned and tables() == before
+    assert J.sink_platform_netcdf(spark, small_dir, f"{scratch}/files").count() == planned
+    written = tables() - before
+    assert written and not [t for t in written if "TEMP" in spark.read.parquet(t).columns]
