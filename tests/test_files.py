@@ -62,3 +62,36 @@ def test_orphans_of_a_selection(spark):
     )
     got = sorted((r.request_id, r.path, r.size) for r in sync_orphans(requests, listing, local).collect())
     assert got == [(1, "P/sea_ice_1/b.txt", 5), (1, "P/sea_ice_1/old.nc", 5)]
+
+
+def test_requests_never_meet_all_their_files(spark, small_dir):
+    """Rows that pair a request with a file are made for its entries only, even if nothing can be sent to every task."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = J.match_file_list(spark, small_dir)
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    pairs = [columns for columns in shuffled if "request_id#" in columns and "filename#" in columns]
+    assert pairs and not [columns for columns in pairs if "entry#" not in columns]
+
+
+def test_odd_file_lists(spark):
+    """Short, blank and missing entries, requests without a version or list, and files outside a request's root."""
+    ice, old, wind = "s3://b/native/P/ice_2/a/x1.nc", "s3://b/native/P/ice_1/a/x1.nc", "s3://b/native/Q/wind_1/a/x1.nc"
+    listing = spark.createDataFrame([(n,) for n in (ice, old, wind, "s3://b/other/x1.nc", None)], "filename string")
+    requests = spark.createDataFrame(
+        [
+            (1, "ice", "2", ["x1", " x1.nc ", "x1.nc", "", None, "a/x1.nc", "gone"]), (2, "ice", None, ["P/ice_1/a/x1.nc", "1.nc"]),
+            (3, "wind", "1", None), (4, "wind", "9", ["x1.nc"]), (5, None, None, ["x1.nc"]), (6, "wind", "1", []),
+        ],
+        "request_id long, dataset_id string, dataset_version string, file_list array<string>",
+    )
+    found = match_file_list(requests, listing).select("request_id", "entry", "filename", "matched_by")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, "x1", ice, "substring"), (1, "x1.nc", ice, "substring"), (1, "a/x1.nc", ice, "exact"), (1, "gone", None, None),
+        (2, "P/ice_1/a/x1.nc", old, "exact"), (2, "P/ice_1/a/x1.nc", ice, "exact"), (2, "1.nc", old, "substring"),
+        (2, "1.nc", ice, "substring"), (4, "x1.nc", None, None), (5, "x1.nc", None, None),
+    ], key=str)
