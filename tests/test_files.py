@@ -8,7 +8,7 @@ import re
 import pytest
 
 from compare import assert_same_rows
-from seastack.operators.files import match_file_list, sync_orphans
+from seastack.operators.files import file_selections, match_file_list, sync_orphans
 from seastack.plans import file_jobs as J
 
 CASES = [
@@ -64,20 +64,30 @@ def test_orphans_of_a_selection(spark):
     assert got == [(1, "P/sea_ice_1/b.txt", 5), (1, "P/sea_ice_1/old.nc", 5)]
 
 
-def test_requests_never_meet_all_their_files(spark, small_dir):
-    """Rows that pair a request with a file are made for its entries only, even if nothing can be sent to every task."""
+def shuffled_pairs(spark, query, folder):
+    """The columns of each shuffle of requests with files, if nothing can be sent to every task."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        found = J.match_file_list(spark, small_dir)
-        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        plan = spark._jvm.PythonSQLUtils.explainString(query(spark, folder)._jdf.queryExecution(), "formatted")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    pairs = [columns for columns in shuffled if "request_id#" in columns and "filename#" in columns]
+    return [columns for columns in shuffled if "request_id#" in columns and "filename#" in columns]
+
+
+def test_requests_never_meet_all_their_files(spark, small_dir):
+    """Rows that pair a request with a file are made for its entries only."""
+    pairs = shuffled_pairs(spark, J.match_file_list, small_dir)
     assert pairs and not [columns for columns in pairs if "entry#" not in columns]
 
 
+def test_selections_are_shuffled_once(spark, small_dir):
+    """Requests bring their patterns when they meet the files, so only the chosen files are shuffled."""
+    pairs = shuffled_pairs(spark, J.union_file_selections, small_dir)
+    assert len([columns for columns in pairs if "entry#" not in columns]) == 1
+
+
 def test_odd_file_lists(spark):
     """Short, blank and missing entries, requests without a version or list, and files outside a request's root."""
     ice, old, wind = "s3://b/native/P/ice_2/a/x1.nc", "s3://b/native/P/ice_1/a/x1.nc", "s3://b/native/Q/wind_1/a/x1.nc"
@@ -95,3 +105,18 @@ def test_odd_file_lists(spark):
         (2, "P/ice_1/a/x1.nc", old, "exact"), (2, "P/ice_1/a/x1.nc", ice, "exact"), (2, "1.nc", old, "substring"),
         (2, "1.nc", ice, "substring"), (4, "x1.nc", None, None), (5, "x1.nc", None, None),
     ], key=str)
+
+
+def test_odd_selections(spark):
+    """Each chosen file once, also if the listing or the requests repeat rows; requests without patterns take their whole root."""
+    names = [f"s3://b/native/P/ice_1/{n}" for n in ("a.nc", "b.txt", "index_c.txt")]
+    listing = spark.createDataFrame([(n,) for n in [*names, names[0], "s3://b/native/P/wind_1/a.nc", None]], "filename string")
+    requests = spark.createDataFrame(
+        [
+            (1, "*.nc", None, False, ["b.txt", "a.nc"]), (1, "*.nc", None, False, ["b.txt", "a.nc"]), (2, None, "ice_1/b", None, None),
+            (3, None, None, True, None), (4, None, None, None, None), (5, None, None, False, []), (6, "*.grib", None, False, None),
+        ],
+        "request_id long, filter string, regex string, index_parts boolean, file_list array<string>",
+    ).selectExpr("*", "'ice' AS dataset_id", "'1' AS dataset_version")
+    found = file_selections(requests, listing).collect()
+    assert sorted(map(tuple, found)) == [(1, names[0]), (1, names[1]), (2, names[1]), (3, names[2]), *[(4, n) for n in names]]
